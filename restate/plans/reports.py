@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from restate.contracts.layouts import ANNUAL_PERIOD, ALL_PERIODS, QUARTERS, SERIES_ID_PARTS
 from restate.operators.analytics import EXACT, ols_fit, period_totals, range_stats
 from restate.plans.population import valid_population
-from restate.plans.silver import silver_all_data, silver_current_data, silver_lookups, silver_series
+from restate.plans.silver import (
+    silver_all_data, silver_current_data, silver_lookups, silver_series, silver_sql,
+)
 
 KEY = ["series_id", "year", "period"]
 
@@ -239,3 +241,123 @@ def orphan_codes_report(spark: SparkSession, root: str) -> DataFrame:
         F.col("lookup").alias("dimension"), "code"))
     orphans = codes.join(known, ["dimension", "code"], "left_anti")
     return orphans.groupBy("dimension", "code").agg(F.count_distinct("series_id").alias("series"))
+
+
+# --- reference SQL (DuckDB dialect) -----------------------------------------
+
+
+EXACT_SQL = "DECIMAL(38, 12)"
+
+ANNUAL_TOTALS_SQL = silver_sql(f"""
+SELECT series_id, year,
+       CASE WHEN bool_or(isnan(value)) THEN 'NaN'::DOUBLE
+            ELSE CAST(sum(TRY_CAST(value AS {EXACT_SQL})) AS DOUBLE) END AS total,
+       CAST(count(*) AS INTEGER) AS quarters
+FROM silver WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04') GROUP BY series_id, year""")
+
+INCOMPLETE_YEARS_SQL = silver_sql("""
+SELECT series_id, year, missing FROM (
+  SELECT series_id, year,
+         list_filter(['Q01', 'Q02', 'Q03', 'Q04', 'Q05'], lambda p: NOT list_contains(ps, p))
+           AS missing
+  FROM (SELECT series_id, year, list(period) AS ps FROM silver GROUP BY series_id, year))
+WHERE len(missing) > 0""")
+
+ANNUAL_AVERAGE_CHECK_SQL = silver_sql(f"""
+SELECT series_id, year,
+       CASE WHEN has_nan THEN 'NaN'::DOUBLE ELSE CAST(q_sum * 0.25 AS DOUBLE) END AS quarter_mean,
+       annual,
+       CASE WHEN has_nan THEN 'NaN'::DOUBLE
+            ELSE CAST(annual_exact - q_sum * 0.25 AS DOUBLE) END AS diff
+FROM (
+  SELECT series_id, year,
+         count(*) FILTER (WHERE period <> 'Q05') AS q, count(*) FILTER (WHERE period = 'Q05') AS a,
+         bool_or(isnan(value)) AS has_nan,
+         sum(TRY_CAST(value AS {EXACT_SQL})) FILTER (WHERE period <> 'Q05') AS q_sum,
+         max(value) FILTER (WHERE period = 'Q05') AS annual,
+         max(TRY_CAST(value AS {EXACT_SQL})) FILTER (WHERE period = 'Q05') AS annual_exact
+  FROM silver GROUP BY series_id, year)
+WHERE q = 4 AND a = 1""")
+
+SERIES_RANGE_STATS_SQL = silver_sql("""
+SELECT count(value) AS n, avg(value) AS mean_value, stddev_samp(value) AS stddev_value
+FROM silver WHERE series_id = 'PRS30006032' AND period = 'Q05' AND year BETWEEN 2000 AND 2020""")
+
+YOY_CHANGE_BY_SERIES_SQL = silver_sql("""
+SELECT c.series_id, c.year, c.value, p.value AS prior_value, c.value - p.value AS change,
+       CASE WHEN p.value <> 0 THEN 100.0::DOUBLE * (c.value - p.value) / p.value END AS pct_change
+FROM silver c JOIN silver p
+  ON p.series_id = c.series_id AND p.year = c.year - 1 AND p.period = 'Q05'
+WHERE c.period = 'Q05'""")
+
+TOP_GROWTH_SERIES_SQL = silver_sql("""
+SELECT CAST(row_number() OVER (ORDER BY change DESC, series_id) AS INTEGER) AS rank,
+       series_id, value_2019, value_2024, change
+FROM (
+  SELECT series_id, value_2019, value_2024, value_2024 - value_2019 AS change FROM (
+    SELECT series_id, max(value) FILTER (WHERE year = 2019) AS value_2019,
+           max(value) FILTER (WHERE year = 2024) AS value_2024
+    FROM silver WHERE period = 'Q05' AND year IN (2019, 2024) GROUP BY series_id)
+  WHERE value_2019 IS NOT NULL AND value_2024 IS NOT NULL
+    AND NOT isnan(value_2019) AND NOT isnan(value_2024))
+QUALIFY rank <= 10""")
+
+SECTOR_ANNUAL_MEAN_SQL = silver_sql(f"""
+SELECT a.sector_code, a.measure_code, a.year, a.series, a.mean_value, l.text AS sector_name
+FROM (
+  SELECT substr(series_id, 4, 4) AS sector_code, substr(series_id, 9, 2) AS measure_code, year,
+         count(*) AS series,
+         CAST(sum(TRY_CAST(value AS {EXACT_SQL})) / count(*) AS DOUBLE) AS mean_value
+  FROM silver WHERE period = 'Q05' AND NOT isnan(value) GROUP BY 1, 2, 3) a
+LEFT JOIN lookups l ON l.lookup = 'sector' AND l.code = a.sector_code""", lookups=True)
+
+COVERAGE_BY_DIMENSION_SQL = silver_sql("""
+SELECT a.measure_code, a.series, a.observations, a.first_year, a.last_year,
+       l.text AS measure_text
+FROM (
+  SELECT substr(series_id, 9, 2) AS measure_code, count(DISTINCT series_id) AS series,
+         count(*) AS observations, min(year) AS first_year, max(year) AS last_year
+  FROM silver GROUP BY 1) a
+LEFT JOIN lookups l ON l.lookup = 'measure' AND l.code = a.measure_code""", lookups=True)
+
+FOOTNOTE_USAGE_SQL = silver_sql("""
+SELECT c.footnote_code, count(*) AS observations, any_value(l.text) AS footnote_text
+FROM (
+  SELECT DISTINCT series_id, year, period, trim(code) AS footnote_code
+  FROM silver, unnest(string_split(footnote_codes, ',')) AS t(code)
+  WHERE footnote_codes IS NOT NULL AND trim(code) <> '') c
+LEFT JOIN lookups l ON l.lookup = 'footnote' AND l.code = c.footnote_code
+GROUP BY c.footnote_code""", lookups=True)
+
+CURRENT_VS_ALL_DATA_MISMATCH_SQL = silver_sql("""
+SELECT c.series_id, c.year, c.period, c.value AS current_value, a.value AS all_value
+FROM silver_current c JOIN silver a USING (series_id, year, period)
+WHERE c.value IS DISTINCT FROM a.value""", current=True)
+
+CATALOG_COVERAGE_SQL = silver_sql("""
+SELECT series_id, CASE WHEN d.series_id IS NOT NULL THEN 'data_only' ELSE 'catalog_only' END AS side
+FROM (SELECT DISTINCT series_id FROM silver) d
+FULL JOIN (SELECT series_id FROM silver_series) c USING (series_id)
+WHERE d.series_id IS NULL OR c.series_id IS NULL""", series=True)
+
+SERIES_CODE_MISMATCH_SQL = silver_sql("""
+SELECT series_id, mismatched FROM (
+  SELECT series_id, list_filter([
+      CASE WHEN seasonal IS DISTINCT FROM substr(series_id, 3, 1) THEN 'seasonal' END,
+      CASE WHEN sector_code IS DISTINCT FROM substr(series_id, 4, 4) THEN 'sector_code' END,
+      CASE WHEN class_code IS DISTINCT FROM substr(series_id, 8, 1) THEN 'class_code' END,
+      CASE WHEN measure_code IS DISTINCT FROM substr(series_id, 9, 2) THEN 'measure_code' END,
+      CASE WHEN duration_code IS DISTINCT FROM substr(series_id, 11, 1) THEN 'duration_code' END
+    ], lambda x: x IS NOT NULL) AS mismatched
+  FROM silver_series)
+WHERE len(mismatched) > 0""", series=True)
+
+ORPHAN_CODES_REPORT_SQL = silver_sql("""
+SELECT dimension, code, count(DISTINCT series_id) AS series FROM (
+  SELECT series_id, 'seasonal' AS dimension, substr(series_id, 3, 1) AS code FROM silver
+  UNION ALL SELECT series_id, 'sector', substr(series_id, 4, 4) FROM silver
+  UNION ALL SELECT series_id, 'class', substr(series_id, 8, 1) FROM silver
+  UNION ALL SELECT series_id, 'measure', substr(series_id, 9, 2) FROM silver
+  UNION ALL SELECT series_id, 'duration', substr(series_id, 11, 1) FROM silver) x
+WHERE NOT EXISTS (SELECT 1 FROM lookups l WHERE l.lookup = x.dimension AND l.code = x.code)
+GROUP BY dimension, code""", lookups=True)

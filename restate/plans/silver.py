@@ -185,21 +185,44 @@ obs_accepted AS (
 )"""
 
 
-def latest_observations_sql(logical: str) -> str:
-    """CTE ``silver`` over one observation file, newest version per key."""
-    return ACCEPTED_OBSERVATIONS_CTE + f""",
-silver AS (
-  SELECT series_id, year, period, value, footnote_codes FROM (
+def silver_cte(logical: str, name: str = "silver") -> str:
+    """CTE ``name`` over one observation file (needs ``obs_accepted``).
+
+    Keeps ``version``, ``source_file`` and ``line_no`` of the winning line;
+    tied lines of the winning version go to the smallest line number.
+    """
+    return f"""
+{name} AS (
+  SELECT series_id, year, period, value, footnote_codes, version, source_file, line_no FROM (
     SELECT *, row_number() OVER (PARTITION BY series_id, year, period
-      ORDER BY version DESC, value DESC, footnote_codes DESC NULLS LAST) AS rn
+      ORDER BY version DESC, value DESC, footnote_codes DESC NULLS LAST, line_no ASC) AS rn
     FROM obs_accepted WHERE logical_name = '{logical}') WHERE rn = 1
 )"""
 
 
+def latest_observations_sql(logical: str) -> str:
+    """Accepted observations plus CTE ``silver`` over one observation file."""
+    return ACCEPTED_OBSERVATIONS_CTE + "," + silver_cte(logical)
+
+
+def silver_sql(body: str, *, lookups: bool = False, series: bool = False,
+               current: bool = False) -> str:
+    """``WITH`` accepted observations, ``silver`` (full history) and optional extras."""
+    parts = [ACCEPTED_OBSERVATIONS_CTE, silver_cte("pr.data.1.AllData")]
+    if current:
+        parts.append(silver_cte("pr.data.0.Current", "silver_current"))
+    if lookups:
+        parts.append(SILVER_LOOKUPS_CTE)
+    if series:
+        parts.append(SILVER_SERIES_CTE)
+    return "WITH " + ",".join(parts) + "\n" + body
+
+
+OBS_COLS = "series_id, year, period, value, footnote_codes"
 SILVER_ALL_DATA_SQL = ("WITH " + latest_observations_sql("pr.data.1.AllData")
-                       + "\nSELECT * FROM silver")
+                       + f"\nSELECT {OBS_COLS} FROM silver")
 SILVER_CURRENT_DATA_SQL = ("WITH " + latest_observations_sql("pr.data.0.Current")
-                           + "\nSELECT * FROM silver")
+                           + f"\nSELECT {OBS_COLS} FROM silver")
 
 # Accepted lookup lines and the newest row per (lookup, code).
 SILVER_LOOKUPS_CTE = r"""
@@ -247,3 +270,55 @@ lookups AS (
 )"""
 
 SILVER_LOOKUPS_SQL = "WITH " + SILVER_LOOKUPS_CTE + "\nSELECT * FROM lookups"
+
+
+# Accepted catalogue lines and the newest row per series id.
+SERIES_ACCEPTED_CTE = r"""
+series_l AS (
+  SELECT DISTINCT source_file, line_no, line FROM series_lines
+  WHERE source_file LIKE 'pr.series\_%' ESCAPE '\'
+),
+series_ok AS (
+  SELECT DISTINCT source_file FROM series_l WHERE line_no = 1
+    AND list_transform(string_split(line, chr(9)), lambda x: lower(trim(x))) = ['series_id',
+      'sector_code', 'class_code', 'measure_code', 'duration_code', 'seasonal', 'base_year',
+      'footnote_codes', 'begin_year', 'begin_period', 'end_year', 'end_period']
+),
+series_f AS (
+  SELECT source_file, line_no, string_split(line, chr(9)) AS f,
+         strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})$', 1), '%Y%m%d_%H%M%S')
+           AS version
+  FROM series_l WHERE line_no > 1 AND line <> ''
+    AND source_file IN (SELECT source_file FROM series_ok)
+),
+series_acc AS (
+  SELECT source_file, line_no, version, trim(f[1]) AS series_id,
+         nullif(trim(f[2]), '') AS sector_code, nullif(trim(f[3]), '') AS class_code,
+         nullif(trim(f[4]), '') AS measure_code, nullif(trim(f[5]), '') AS duration_code,
+         nullif(trim(f[6]), '') AS seasonal, nullif(trim(f[7]), '') AS base_year,
+         nullif(trim(f[8]), '') AS footnote_codes, nullif(trim(f[9]), '') AS begin_year,
+         nullif(trim(f[10]), '') AS begin_period, nullif(trim(f[11]), '') AS end_year,
+         nullif(trim(f[12]), '') AS end_period
+  FROM series_f WHERE len(f) = 12 AND regexp_full_match(trim(f[1]), 'PR[SU][0-9]{8}')
+    AND regexp_full_match(trim(f[4]), '[0-9]{2}')
+)"""
+
+SERIES_TYPED = """series_id, sector_code, class_code, measure_code, duration_code, seasonal,
+  CASE WHEN base_year = '-' THEN NULL ELSE base_year END AS base_year, footnote_codes,
+  TRY_CAST(begin_year AS INTEGER) AS begin_year, begin_period,
+  TRY_CAST(end_year AS INTEGER) AS end_year, end_period"""
+
+SILVER_SERIES_CTE = SERIES_ACCEPTED_CTE + f""",
+silver_series AS (
+  SELECT {SERIES_TYPED} FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY version DESC,
+      sector_code DESC NULLS LAST, class_code DESC NULLS LAST, measure_code DESC NULLS LAST,
+      duration_code DESC NULLS LAST, seasonal DESC NULLS LAST, base_year DESC NULLS LAST,
+      footnote_codes DESC NULLS LAST, begin_year DESC NULLS LAST, begin_period DESC NULLS LAST,
+      end_year DESC NULLS LAST, end_period DESC NULLS LAST) AS rn
+    FROM series_acc) WHERE rn = 1
+)"""
+
+SILVER_SERIES_SQL = "WITH " + SILVER_SERIES_CTE + "\nSELECT * FROM silver_series"
+CLEANSE_SERIES_LINES_SQL = ("WITH " + SERIES_ACCEPTED_CTE
+                            + f"\nSELECT source_file, line_no, {SERIES_TYPED} FROM series_acc")
