@@ -14,7 +14,8 @@ from restate.functions.versions import file_version, logical_name
 from restate.operators.latest import latest_per_key
 from restate.plans.quality import file_list
 from restate.plans.silver import (
-    OBSERVATION_KEY, accepted_observations, lookup_fields, observation_lines,
+    ACCEPTED_OBSERVATIONS_CTE, OBSERVATION_KEY, SILVER_LOOKUPS_CTE, accepted_observations,
+    lookup_fields, observation_lines, silver_sql,
 )
 from restate.sources.lines import accepted_files, read_all_lines, read_lines
 
@@ -198,3 +199,105 @@ def label_changes(spark: SparkSession, root: str) -> DataFrame:
         "lookup", "code", "version",
         F.when(F.col("in_new"), "revised").otherwise("dropped").alias("change"),
         F.col("old_text"), F.when(F.col("in_new"), F.col("new_text")).alias("new_text"))
+
+
+# --- reference SQL (DuckDB dialect) -----------------------------------------
+
+
+# Per observation file and key, one value (the greatest when a key repeats).
+KEY_VALUES_CTE = ACCEPTED_OBSERVATIONS_CTE + """,
+kv AS (
+  SELECT logical_name, source_file, version, series_id, year, period, max(value) AS value
+  FROM obs_accepted GROUP BY ALL
+),
+obs_files AS (
+  SELECT source_file, regexp_extract(source_file, '^(.*)_[0-9]{8}_[0-9]{6}$', 1) AS logical_name,
+         strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})$', 1), '%Y%m%d_%H%M%S') AS version
+  FROM obs_ok_files
+),
+ordered AS (
+  SELECT *, lag(source_file) OVER w AS prev_file, lag(version) OVER w AS previous_version
+  FROM obs_files WINDOW w AS (PARTITION BY logical_name ORDER BY version, source_file)
+)"""
+
+REVISION_HISTORY_SQL = "WITH " + KEY_VALUES_CTE + """
+SELECT series_id, year, period, count(*) AS versions, count(DISTINCT value) AS distinct_values,
+       min(version) AS first_version, arg_min(value, version) AS first_value,
+       max(version) AS latest_version, arg_max(value, version) AS latest_value
+FROM kv WHERE logical_name = 'pr.data.1.AllData' GROUP BY series_id, year, period"""
+
+VERSION_DIFF_SQL = "WITH " + KEY_VALUES_CTE + """
+SELECT o.logical_name, o.version, o.previous_version,
+  (SELECT count(*) FROM kv n WHERE n.source_file = o.source_file AND NOT EXISTS (
+     SELECT 1 FROM kv p WHERE p.source_file = o.prev_file AND p.series_id = n.series_id
+       AND p.year = n.year AND p.period = n.period)) AS added,
+  (SELECT count(*) FROM kv p WHERE p.source_file = o.prev_file AND NOT EXISTS (
+     SELECT 1 FROM kv n WHERE n.source_file = o.source_file AND p.series_id = n.series_id
+       AND p.year = n.year AND p.period = n.period)) AS removed,
+  (SELECT count(*) FROM kv n JOIN kv p ON p.source_file = o.prev_file
+     AND p.series_id = n.series_id AND p.year = n.year AND p.period = n.period
+   WHERE n.source_file = o.source_file AND n.value IS DISTINCT FROM p.value) AS changed
+FROM ordered o WHERE o.prev_file IS NOT NULL"""
+
+OBSERVATION_LINEAGE_SQL = silver_sql(
+    "SELECT series_id, year, period, source_file, line_no FROM silver")
+
+DELETED_KEYS_REPORT_SQL = silver_sql(r"""
+SELECT s.series_id, s.year, s.period, s.version AS last_version, s.value FROM silver s
+WHERE NOT EXISTS (
+  SELECT 1 FROM obs_accepted a WHERE a.source_file = (
+      SELECT max(source_file) FROM obs_ok_files
+      WHERE source_file LIKE 'pr.data.1.AllData\_%' ESCAPE '\')
+    AND a.series_id = s.series_id AND a.year = s.year AND a.period = s.period)""")
+
+REPEATED_KEYS_WITHIN_VERSION_SQL = "WITH " + ACCEPTED_OBSERVATIONS_CTE + """
+SELECT source_file, count(*) AS repeated_keys, count_if(vals > 1) AS conflicting_keys,
+       CAST(sum(n - 1) AS BIGINT) AS extra_lines
+FROM (SELECT source_file, series_id, year, period, count(DISTINCT line_no) AS n,
+             count(DISTINCT value) AS vals
+      FROM obs_accepted GROUP BY ALL)
+WHERE n > 1 GROUP BY source_file"""
+
+FILES_CTE = """
+files AS (
+  SELECT source_file, regexp_extract(source_file, '^(.*)_[0-9]{8}_[0-9]{6}$', 1) AS logical_name,
+         strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})$', 1), '%Y%m%d_%H%M%S') AS version,
+         min(landed_at) AS landed_at
+  FROM (SELECT source_file, landed_at FROM data_lines
+        UNION ALL SELECT source_file, landed_at FROM series_lines
+        UNION ALL SELECT source_file, landed_at FROM code_lines)
+  GROUP BY source_file
+)"""
+
+LATE_ARRIVALS_REPORT_SQL = "WITH " + FILES_CTE + """
+SELECT f.source_file, f.logical_name, f.landed_at, nb.newest_before
+FROM files f, LATERAL (SELECT max(g.version) AS newest_before FROM files g
+                       WHERE g.logical_name = f.logical_name AND g.landed_at < f.landed_at) nb
+WHERE nb.newest_before > f.version"""
+
+VERSION_EXPIRY_CANDIDATES_SQL = "WITH " + FILES_CTE + """
+SELECT source_file, logical_name, version_rank FROM (
+  SELECT source_file, logical_name, CAST(row_number() OVER (PARTITION BY logical_name
+           ORDER BY version DESC, source_file) AS INTEGER) AS version_rank FROM files)
+WHERE version_rank > 3"""
+
+FRESHNESS_REPORT_SQL = "WITH " + FILES_CTE + """
+SELECT logical_name, count(DISTINCT version) AS versions, max(version) AS latest_version,
+       max(landed_at) AS latest_landed_at,
+       max(version) < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 120 DAY AS stale
+FROM files GROUP BY logical_name"""
+
+LABEL_CHANGES_SQL = "WITH " + SILVER_LOOKUPS_CTE + """,
+lv AS (SELECT lookup, source_file, version, code, max(text) AS text FROM code_accepted GROUP BY ALL),
+lf AS (
+  SELECT c.source_file, any_value(c.lookup) AS lookup, any_value(c.version) AS version
+  FROM code_l c WHERE c.source_file IN (SELECT source_file FROM code_ok) GROUP BY c.source_file
+),
+lo AS (SELECT *, lag(source_file) OVER (PARTITION BY lookup ORDER BY version, source_file) AS prev_file
+       FROM lf)
+SELECT o.lookup, p.code, o.version,
+       CASE WHEN n.code IS NULL THEN 'dropped' ELSE 'revised' END AS change,
+       p.text AS old_text, n.text AS new_text
+FROM lo o JOIN lv p ON p.source_file = o.prev_file
+LEFT JOIN lv n ON n.source_file = o.source_file AND n.code = p.code
+WHERE n.code IS NULL OR n.text IS DISTINCT FROM p.text"""
