@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from restate.contracts.layouts import LAYOUT_BY_DATASET
 from restate.contracts.rules import expect
 from restate.functions.text import clean, field, null_placeholder
-from restate.functions.versions import file_version
 from restate.operators.latest import latest_per_key
 from restate.sources.lines import accepted_lines, observation_values, read_lines
 
@@ -71,8 +70,7 @@ def series_fields(lines: DataFrame) -> DataFrame:
     acc = accepted_lines(lines, "series")
     f = F.col("fields")
     return acc.select(
-        "source_file", "line_no",
-        file_version(F.col("source_file")).alias("version"),
+        "source_file", "line_no", "version",
         F.trim(field(f, 0)).alias("series_id"),
         *[clean(field(f, i + 1)).alias(name) for i, name in enumerate(SERIES_TEXT)],
     )
@@ -114,8 +112,7 @@ def lookup_fields(lines: DataFrame) -> DataFrame:
     five = F.col("n_declared") == 5
     return acc.select(
         "source_file", "line_no",
-        F.col("dataset").alias("lookup"),
-        file_version(F.col("source_file")).alias("version"),
+        F.col("dataset").alias("lookup"), "version",
         clean(field(f, 0)).alias("code"),
         clean(field(f, 1)).alias("text"),
         F.when(is_period, clean(field(f, 2))).alias("detail"),

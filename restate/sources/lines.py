@@ -22,6 +22,7 @@ from restate.functions.text import (
     clean, field, matches, normalized_header, parses_as_double, split_fields,
 )
 from restate.functions.versions import file_version, logical_name
+from restate.operators.joins import join_small
 from restate.sources.tables import read_table
 
 # Line table holding each kind of file.
@@ -88,27 +89,47 @@ def with_layout(lines: DataFrame, kind: str | None = None) -> DataFrame:
             .join(F.broadcast(decl), "logical_name"))
 
 
+def file_table(lines: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per file (from its header line): layout, version and header check.
+
+    Columns: ``source_file, logical_name, dataset, kind, declared, n_declared,
+    actual, version, header_ok``.  Only header lines are read (a pushed-down
+    ``line_no = 1`` filter), stored copies collapse in a hash aggregate, and
+    everything per file is computed once here instead of once per line.
+    """
+    heads = lines.filter(F.col("line_no") == 1).select("source_file", "line").distinct()
+    table = with_layout(heads, kind).select(
+        "source_file", "logical_name", "dataset", "kind", "declared", "n_declared",
+        normalized_header(F.col("line")).alias("actual"),
+        file_version(F.col("source_file")).alias("version"))
+    ok = (F.col("actual") == F.col("declared")) & F.col("version").isNotNull()
+    return table.withColumn("header_ok", ok)
+
+
 def file_headers(lines: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per file with a header: ``actual`` fields and ``header_ok``."""
-    heads = (lines.filter(F.col("line_no") == 1)
-             .select("source_file", normalized_header(F.col("line")).alias("actual"))
-             .dropDuplicates(["source_file"]))
-    return (with_layout(heads, kind)
-            .withColumn("header_ok", F.col("actual") == F.col("declared")))
+    """Alias of :func:`file_table` (one row per file with its header check)."""
+    return file_table(lines, kind)
 
 
 def accepted_files(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Files whose header equals the declared list (``source_file`` only)."""
-    return file_headers(lines, kind).filter("header_ok").select("source_file")
+    return file_table(lines, kind).filter("header_ok").select("source_file")
+
+
+FILE_COLUMNS = ["source_file", "dataset", "n_declared", "version", "header_ok"]
 
 
-def parse_fields(lines: DataFrame, kind: str) -> DataFrame:
+def parse_fields(lines: DataFrame, kind: str, files: DataFrame | None = None) -> DataFrame:
     """Split body lines of one kind into fields and evaluate the row rules.
 
-    Adds ``dataset``, ``n_fields``, ``fields`` and one boolean column per rule
-    (``rule_<name>``, true when the row breaks it) plus ``row_ok``.
+    Each line gets its file's ``dataset``, ``n_declared``, ``version`` and
+    ``header_ok`` through a join with the per-file table (broadcast when
+    the number of files allows), then ``fields``, ``n_fields``, one boolean
+    column per rule (``rule_<name>``, true when broken) and ``row_ok``.
     """
-    df = with_layout(body_lines(lines), kind).withColumn("fields", split_fields(F.col("line")))
+    files = (files if files is not None else file_table(lines, kind)).select(*FILE_COLUMNS)
+    body = body_lines(lines).select("source_file", "line_no", "line")
+    df = join_small(body, files, "source_file").withColumn("fields", split_fields(F.col("line")))
     df = df.withColumn("n_fields", F.size("fields"))
     rules = row_rules(kind)
     df = df.withColumns({f"rule_{name}": broken(pred) for name, pred in rules.items()})
@@ -155,17 +176,15 @@ def accepted_lines(lines: DataFrame, kind: str) -> DataFrame:
     Copies are *not* removed here: callers that resolve keys with ``max`` are
     insensitive to them, and callers that count apply :func:`distinct_lines`.
     """
-    parsed = parse_fields(lines, kind)
-    return (parsed.join(accepted_files(lines, kind), "source_file", "left_semi")
-            .filter("row_ok"))
+    files = file_table(lines, kind).filter("header_ok")
+    return parse_fields(lines, kind, files).filter("row_ok")
 
 
 def observation_values(df: DataFrame) -> DataFrame:
     """Typed observation fields from parsed lines."""
     f = F.col("fields")
     return df.select(
-        "dataset", "source_file", "line_no",
-        file_version(F.col("source_file")).alias("version"),
+        "dataset", "source_file", "line_no", "version",
         F.trim(field(f, 0)).alias("series_id"),
         F.trim(field(f, 1)).cast("int").alias("year"),
         F.trim(field(f, 2)).alias("period"),
