@@ -49,15 +49,24 @@ def attach_labels(df: DataFrame, lookups: DataFrame,
     """Left-join labels: ``(lookup name, code column, label column)`` each.
 
     A code with no entry keeps its row with a null label.  The lookup table
-    is bounded by its code formats (see ``LOOKUP_CODE_BOUND``), so each label
-    side is broadcast and no join shuffles the large side.
+    is bounded by its code formats (see ``LOOKUP_CODE_BOUND``), so it is
+    broadcast.  Every join uses the same broadcast side keyed on
+    ``(lookup, code)``, so Spark builds and ships that side once and reuses
+    it for all labels; the large side is never shuffled.
     """
+    side = F.broadcast(lookups.select("lookup", "code", "text"))
     out = df
     for name, code_col, label in labels:
-        side = (lookups.filter(F.col("lookup") == name)
-                .select(F.col("code").alias(f"__code_{label}"), F.col("text").alias(label)))
-        out = (out.join(F.broadcast(side), out[code_col] == side[f"__code_{label}"], "left")
-               .drop(f"__code_{label}"))
+        cols = [c for c in out.columns]
+        # A data-dependent (not constant) key keeps the optimizer from pushing a
+        # per-lookup filter into the broadcast side, so all joins share it.
+        key = F.when(F.col(code_col).isNotNull(), F.lit(name))
+        left = out.withColumn("__lookup", key).alias("l")
+        right = side.alias("r")
+        cond = ((F.col("l.__lookup") == F.col("r.lookup"))
+                & (F.col(f"l.{code_col}") == F.col("r.code")))
+        out = left.join(right, cond, "left").select(
+            *[F.col(f"l.{c}") for c in cols], F.col("r.text").alias(label))
     return out
 
 

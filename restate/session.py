@@ -31,6 +31,9 @@ def get_session(master: str = "local[*]", app_name: str = "restate",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Split even small Parquet inputs across all cores; at cluster scale
+        # maxPartitionBytes (128 MB) governs the splits instead.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

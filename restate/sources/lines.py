@@ -64,17 +64,17 @@ def body_lines(lines: DataFrame) -> DataFrame:
 
 
 def declarations(spark: SparkSession, layouts: list[Layout] | None = None) -> DataFrame:
-    """The declared datasets as a tiny table (one row per layout)."""
-    rows = [(lay.logical_name, lay.dataset, lay.kind, lay.columns, len(lay.columns))
+    """The declared datasets as a tiny literal table (one row per layout).
+
+    Built from literals so it plans as a local relation on the JVM (no
+    Python worker is needed to scan it).
+    """
+    rows = [F.struct(F.lit(lay.logical_name).alias("logical_name"),
+                     F.lit(lay.dataset).alias("dataset"), F.lit(lay.kind).alias("kind"),
+                     F.array(*[F.lit(c) for c in lay.columns]).alias("declared"),
+                     F.lit(len(lay.columns)).alias("n_declared"))
             for lay in (layouts or LAYOUTS)]
-    schema = T.StructType([
-        T.StructField("logical_name", T.StringType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("declared", T.ArrayType(T.StringType())),
-        T.StructField("n_declared", T.IntegerType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def with_layout(lines: DataFrame, kind: str | None = None) -> DataFrame:
@@ -92,18 +92,21 @@ def with_layout(lines: DataFrame, kind: str | None = None) -> DataFrame:
 def file_table(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """One row per file (from its header line): layout, version and header check.
 
+    A file name without a valid version token fails the job, naming the file.
+
     Columns: ``source_file, logical_name, dataset, kind, declared, n_declared,
     actual, version, header_ok``.  Only header lines are read (a pushed-down
     ``line_no = 1`` filter), stored copies collapse in a hash aggregate, and
     everything per file is computed once here instead of once per line.
     """
     heads = lines.filter(F.col("line_no") == 1).select("source_file", "line").distinct()
+    version = file_version(F.col("source_file"))
+    checked_version = F.when(version.isNull(), F.raise_error(F.concat(
+        F.lit("file name without a version token: "), F.col("source_file")))).otherwise(version)
     table = with_layout(heads, kind).select(
         "source_file", "logical_name", "dataset", "kind", "declared", "n_declared",
-        normalized_header(F.col("line")).alias("actual"),
-        file_version(F.col("source_file")).alias("version"))
-    ok = (F.col("actual") == F.col("declared")) & F.col("version").isNotNull()
-    return table.withColumn("header_ok", ok)
+        normalized_header(F.col("line")).alias("actual"), checked_version.alias("version"))
+    return table.withColumn("header_ok", F.col("actual") == F.col("declared"))
 
 
 def file_headers(lines: DataFrame, kind: str | None = None) -> DataFrame:
