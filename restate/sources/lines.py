@@ -21,7 +21,7 @@ from restate.contracts.rules import broken
 from restate.functions.text import (
     clean, field, matches, normalized_header, parses_as_double, split_fields,
 )
-from restate.functions.versions import file_version, logical_name
+from restate.functions.versions import file_version
 from restate.operators.joins import join_small
 from restate.sources.tables import read_table
 
@@ -77,6 +77,21 @@ def declarations(spark: SparkSession, layouts: list[Layout] | None = None) -> Da
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def declared_logical_name(name: Column) -> Column:
+    """The declared logical name a file name starts with (``<logical>_``), else null.
+
+    Matching by prefix (longest first) keeps a declared file whose version
+    token is missing or malformed attached to its dataset, so the version
+    check can reject it by name instead of silently dropping it.
+    """
+    out = None
+    for lay in sorted(LAYOUTS, key=lambda x: -len(x.logical_name)):
+        cond = name.startswith(lay.logical_name + "_")
+        out = (F.when(cond, F.lit(lay.logical_name)) if out is None
+               else out.when(cond, F.lit(lay.logical_name)))
+    return out
+
+
 def with_layout(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Attach the dataset declaration of each line's file (inner join).
 
@@ -85,7 +100,7 @@ def with_layout(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """
     spark = lines.sparkSession
     decl = declarations(spark, layouts_of(kind) if kind else None)
-    return (lines.withColumn("logical_name", logical_name(F.col("source_file")))
+    return (lines.withColumn("logical_name", declared_logical_name(F.col("source_file")))
             .join(F.broadcast(decl), "logical_name"))
 
 
