@@ -211,3 +211,22 @@ def test_merge_is_order_free_and_idempotent(spark):
     got = {(r["series_id"], r["year"], r["period"]): (r["value"], r["footnote_codes"])
            for r in published_observations(spark, table).collect()}
     assert got == cleaned(spark, GOLDEN)
+
+
+def test_cleanse_explode_and_restrict(spark):
+    from restate.operators.transform import cleanse, explode_records, restrict_to
+
+    df = spark.createDataFrame([(" 007 ", " 12 ", " - ", "x"), ("8", "n/a", "2017", "y")],
+                               "code string, year string, base string, junk string")
+    got = cleanse(df, {"code": "string", "year": "int", "base": "string"}, {"base": "-"}).collect()
+    assert [tuple(r) for r in got] == [("007", 12, None), ("8", None, "2017")]
+    docs = spark.createDataFrame(
+        [("f1", [{"Nation ID": " 01 ", "Population": "1.2e+08", "Year": "2014"},
+                 {"Population": "123.0"}])],
+        "source_file string, data array<map<string,string>>")
+    rec = explode_records(docs, "data", {"nation_id": ("Nation ID", "string"),
+                                         "population": ("Population", "bigint"),
+                                         "year": ("Year", "int")}, keep=["source_file"]).collect()
+    assert [tuple(r) for r in rec] == [("f1", "01", 120000000, 2014), ("f1", None, 123, None)]
+    keep = spark.createDataFrame([("8",)], "code string")
+    assert [r["code"] for r in restrict_to(df, keep, ["code"]).collect()] == ["8"]
