@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restate.functions.versions import file_version, logical_name
+from restate.operators.joins import join_small
 from restate.operators.latest import latest_per_key
 from restate.plans.quality import file_list
 from restate.plans.silver import (
@@ -60,7 +61,8 @@ def pair_sides(values: DataFrame, order: DataFrame, keys: list[str],
     payload columns prefixed ``new_``/``old_``.  One shuffle, no join between
     versions.
     """
-    tagged = values.join(order.select("source_file", "prev_file", "next_file"), "source_file")
+    tagged = join_small(values, order.select("source_file", "prev_file", "next_file"),
+                        "source_file")
     none = {c: F.lit(None).cast(values.schema[c].dataType) for c in payload}
     newer = tagged.filter(F.col("prev_file").isNotNull()).select(
         F.col("source_file").alias("cmp"), *keys, F.lit(1).alias("n_new"), F.lit(0).alias("n_old"),
