@@ -15,8 +15,9 @@ from restate.operators.joins import join_small
 from restate.operators.latest import latest_per_key
 from restate.plans.quality import file_list
 from restate.plans.silver import (
-    ACCEPTED_OBSERVATIONS_CTE, OBSERVATION_KEY, SILVER_LOOKUPS_CTE, accepted_observations,
-    lookup_fields, observation_lines, silver_sql,
+    ACCEPTED_OBSERVATIONS_CTE, OBSERVATION_KEY, SERIES_ACCEPTED_CTE, SERIES_TEXT,
+    SILVER_LOOKUPS_CTE, accepted_observations, lookup_fields, observation_lines, series_fields,
+    silver_sql,
 )
 from restate.sources.lines import accepted_files, read_all_lines, read_lines
 
@@ -203,7 +204,7 @@ def label_changes(spark: SparkSession, root: str) -> DataFrame:
         F.col("old_text"), F.when(F.col("in_new"), F.col("new_text")).alias("new_text"))
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------
+# --- result SQL (DuckDB dialect) -----------------------------------------
 
 
 # Per observation file and key, one value (the greatest when a key repeats).
@@ -303,3 +304,75 @@ SELECT o.lookup, p.code, o.version,
 FROM lo o JOIN lv p ON p.source_file = o.prev_file
 LEFT JOIN lv n ON n.source_file = o.source_file AND n.code = p.code
 WHERE n.code IS NULL OR n.text IS DISTINCT FROM p.text"""
+
+
+def series_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows added, removed or revised between consecutive series-file versions.
+
+    For a revised series, ``changed`` lists the catalogue columns whose text
+    differs, in column order.  Within one version a repeated series id takes
+    the line with the greatest fields, as the cleaned catalogue does.
+    """
+    lines = read_lines(spark, root, "series")
+    files = accepted_files(lines, "series").select(
+        "source_file", F.lit("pr.series").alias("logical_name"),
+        file_version(F.col("source_file")).alias("version"))
+    order = consecutive_versions(files, ["logical_name"])
+    rows = series_fields(lines)
+    best = latest_per_key(rows, ["source_file", "series_id"], SERIES_TEXT, SERIES_TEXT)
+    sides = pair_sides(best, order, ["series_id"], SERIES_TEXT)
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in SERIES_TEXT]))
+    out = sides.withColumn("changed", F.when(F.col("in_new") & F.col("in_old"), changed)
+                           .otherwise(F.array().cast("array<string>")))
+    out = out.withColumn("change", F.when(~F.col("in_old"), "added")
+                         .when(~F.col("in_new"), "removed").otherwise("revised"))
+    out = out.filter((F.col("change") != "revised") | (F.size("changed") > 0))
+    versions = order.select(F.col("source_file").alias("cmp"), "version", "previous_version")
+    return join_small(out, versions, "cmp").select(
+        "series_id", "version", "previous_version", "change", "changed")
+
+
+SERIES_CATALOG_DIFF_SQL = "WITH " + SERIES_ACCEPTED_CTE + r""",
+sv AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, series_id ORDER BY
+      sector_code DESC NULLS LAST, class_code DESC NULLS LAST, measure_code DESC NULLS LAST,
+      duration_code DESC NULLS LAST, seasonal DESC NULLS LAST, base_year DESC NULLS LAST,
+      footnote_codes DESC NULLS LAST, begin_year DESC NULLS LAST, begin_period DESC NULLS LAST,
+      end_year DESC NULLS LAST, end_period DESC NULLS LAST) AS rn FROM series_acc) WHERE rn = 1
+),
+so AS (
+  SELECT source_file, version, lag(source_file) OVER w AS prev_file,
+         lag(version) OVER w AS previous_version
+  FROM (SELECT source_file, strptime(regexp_extract(source_file, '_([0-9]{8}_[0-9]{6})$', 1),
+                                     '%Y%m%d_%H%M%S') AS version FROM series_ok)
+  WINDOW w AS (ORDER BY version, source_file)
+),
+nw AS (SELECT o.source_file AS cmp, s.* FROM so o JOIN sv s ON s.source_file = o.source_file
+       WHERE o.prev_file IS NOT NULL),
+od AS (SELECT o.source_file AS cmp, s.* FROM so o JOIN sv s ON s.source_file = o.prev_file),
+pairs AS (
+  SELECT coalesce(n.cmp, p.cmp) AS cmp, coalesce(n.series_id, p.series_id) AS series_id,
+         n.series_id AS n_id, p.series_id AS p_id,
+         list_filter([
+           CASE WHEN n.sector_code IS DISTINCT FROM p.sector_code THEN 'sector_code' END,
+           CASE WHEN n.class_code IS DISTINCT FROM p.class_code THEN 'class_code' END,
+           CASE WHEN n.measure_code IS DISTINCT FROM p.measure_code THEN 'measure_code' END,
+           CASE WHEN n.duration_code IS DISTINCT FROM p.duration_code THEN 'duration_code' END,
+           CASE WHEN n.seasonal IS DISTINCT FROM p.seasonal THEN 'seasonal' END,
+           CASE WHEN n.base_year IS DISTINCT FROM p.base_year THEN 'base_year' END,
+           CASE WHEN n.footnote_codes IS DISTINCT FROM p.footnote_codes THEN 'footnote_codes' END,
+           CASE WHEN n.begin_year IS DISTINCT FROM p.begin_year THEN 'begin_year' END,
+           CASE WHEN n.begin_period IS DISTINCT FROM p.begin_period THEN 'begin_period' END,
+           CASE WHEN n.end_year IS DISTINCT FROM p.end_year THEN 'end_year' END,
+           CASE WHEN n.end_period IS DISTINCT FROM p.end_period THEN 'end_period' END
+         ], lambda x: x IS NOT NULL) AS diff
+  FROM nw n FULL JOIN od p ON n.cmp = p.cmp AND n.series_id = p.series_id
+)
+SELECT x.series_id, o.version, o.previous_version,
+       CASE WHEN x.p_id IS NULL THEN 'added' WHEN x.n_id IS NULL THEN 'removed' ELSE 'revised' END
+         AS change,
+       CASE WHEN x.p_id IS NULL OR x.n_id IS NULL THEN []::VARCHAR[] ELSE x.diff END AS changed
+FROM pairs x JOIN so o ON o.source_file = x.cmp
+WHERE x.p_id IS NULL OR x.n_id IS NULL OR len(x.diff) > 0"""

@@ -243,7 +243,7 @@ def orphan_codes_report(spark: SparkSession, root: str) -> DataFrame:
     return orphans.groupBy("dimension", "code").agg(F.count_distinct("series_id").alias("series"))
 
 
-# --- reference SQL (DuckDB dialect) -----------------------------------------
+# --- result SQL (DuckDB dialect) -----------------------------------------
 
 
 EXACT_SQL = "DECIMAL(38, 12)"
@@ -361,3 +361,4 @@ SELECT dimension, code, count(DISTINCT series_id) AS series FROM (
   UNION ALL SELECT series_id, 'duration', substr(series_id, 11, 1) FROM silver) x
 WHERE NOT EXISTS (SELECT 1 FROM lookups l WHERE l.lookup = x.dimension AND l.code = x.code)
 GROUP BY dimension, code""", lookups=True)
+

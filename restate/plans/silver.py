@@ -149,7 +149,7 @@ def publish_checked(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     return df
 
 
-# --- reference SQL (DuckDB dialect, line tables registered as views) --------
+# --- result SQL (DuckDB dialect, line tables registered as views) --------
 
 # Accepted observation lines of both observation files, typed, with version.
 ACCEPTED_OBSERVATIONS_CTE = r"""

@@ -1,4 +1,4 @@
-"""Version-history reports against their reference SQL."""
+"""Version-history reports against their result SQL."""
 
 import pytest
 
@@ -17,6 +17,7 @@ CASES = [
      history.VERSION_EXPIRY_CANDIDATES_SQL),
     ("freshness_report", history.freshness_report, history.FRESHNESS_REPORT_SQL),
     ("label_changes", history.label_changes, history.LABEL_CHANGES_SQL),
+    ("series_catalog_diff", history.series_catalog_diff, history.SERIES_CATALOG_DIFF_SQL),
 ]
 
 

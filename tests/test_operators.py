@@ -230,3 +230,27 @@ def test_cleanse_explode_and_restrict(spark):
     assert [tuple(r) for r in rec] == [("f1", "01", 120000000, 2014), ("f1", None, 123, None)]
     keep = spark.createDataFrame([("8",)], "code string")
     assert [r["code"] for r in restrict_to(df, keep, ["code"]).collect()] == ["8"]
+
+
+def test_upsert_is_idempotent_and_order_free(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from(["a", "b", "c", "d"])
+    rows = st.lists(st.tuples(names, st.integers(0, 9)), max_size=6, unique_by=lambda r: r[0])
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows, rows)
+    def check(target_rows, update_rows):
+        schema = "file_name string, size_bytes int"
+        target = spark.createDataFrame(target_rows, schema)
+        updates = spark.createDataFrame(update_rows, schema)
+        once = sorted(map(tuple, upsert(target, updates, ["file_name"]).collect()))
+        twice = sorted(map(tuple, upsert(upsert(target, updates, ["file_name"]), updates,
+                                         ["file_name"]).collect()))
+        shuffled = sorted(map(tuple, upsert(target.repartition(3), updates.repartition(2),
+                                            ["file_name"]).collect()))
+        assert once == twice == shuffled
+        assert {r[0] for r in once} == {r[0] for r in target_rows} | {r[0] for r in update_rows}
+
+    check()

@@ -239,3 +239,13 @@ def test_silver_population_gate_names_rules(spark, case):
     else:
         assert population.silver_population(spark, root).count() == len(ref["silver"])
 
+
+
+def test_nation_name_changes(spark, case):
+    root, ref = case
+    names = {}
+    for r in ref["records"]:
+        if r["nation_id"] is not None and r["nation"] is not None:
+            names.setdefault(r["nation_id"], set()).add(r["nation"])
+    want = sorted(((k, sorted(v)) for k, v in names.items() if len(v) > 1), key=repr)
+    assert rows(population_reports.nation_name_changes(spark, root), "nation_id", "names") == want

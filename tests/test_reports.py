@@ -1,4 +1,4 @@
-"""Analytical reports against their reference SQL."""
+"""Analytical reports against their result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Cleaned tables and the best-year table against their reference SQL."""
+"""Cleaned tables and the best-year table against their result SQL."""
 
 from restate.plans import gold, silver
 from tests.compare import assert_same
