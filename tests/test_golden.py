@@ -110,3 +110,30 @@ def test_series_population(spark, root):
     assert got == [(2013, 100, 1.0), (2014, 110, 3.5), (2020, None, 0.5)]
     report = [r["year"] for r in gold.series_report(spark, root).collect()]
     assert report == sorted(report)
+
+
+def test_refresh_publishes_every_table(spark, root):
+    from restate.plans.refresh import refresh_tables
+    from restate.session import run_dir
+    from restate.tables import read_published
+
+    target = run_dir(spark, "test_refresh")
+    summary = {r["table"]: r["rows"] for r in refresh_tables(spark, root, target).collect()}
+    assert summary["silver/all_data"] == 7
+    assert summary["silver/population"] == 5
+    assert summary["gold/series_population"] == 3
+    stats = read_published(spark, f"{target}/gold/population_stats_2013_2018").first()
+    assert stats["mean_population"] == pytest.approx(110.0)
+
+
+def test_refresh_keeps_going_then_fails_on_population_gate(spark, data_dir):
+    from restate.contracts.rules import ContractViolation
+    from restate.plans.refresh import refresh_tables
+    from restate.session import run_dir
+    from restate.tables import current_generation
+
+    target = run_dir(spark, "test_refresh_gate")
+    with pytest.raises(ContractViolation, match="nation_id_not_null"):
+        refresh_tables(spark, f"{data_dir}/sf0.01", target)
+    assert current_generation(f"{target}/gold/productivity_costs_index") is not None
+    assert current_generation(f"{target}/silver/population") is None
