@@ -254,3 +254,38 @@ def test_upsert_is_idempotent_and_order_free(spark):
         assert {r[0] for r in once} == {r[0] for r in target_rows} | {r[0] for r in update_rows}
 
     check()
+
+
+def _write(path, text):
+    import os
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_delimited_stream_loads_new_files_once_and_fails_on_rules(spark):
+    from restate.contracts.layouts import LAYOUT_BY_LOGICAL
+    from restate.streaming.bronze import ingest_delimited_stream
+
+    work = _tmp(spark, "tsv_stream")
+    layout = LAYOUT_BY_LOGICAL["pr.data.1.AllData"]
+    src = f"{work}/landing/pr.data.1.AllData"
+
+    def run():
+        q = ingest_delimited_stream(spark, src, layout, f"{work}/raw", f"{work}/ckpt")
+        q.awaitTermination()
+        return spark.read.parquet(f"{work}/raw")
+
+    _write(f"{src}/{V1}", "\n".join(GOLDEN[V1][:-1]))
+    assert run().count() == 6
+    _write(f"{src}/{V2}", "\n".join(GOLDEN[V2]))
+    got = run()
+    assert got.count() == 12
+    assert got.filter(F.col("_rescued_data").isNotNull()).count() == 0
+    assert set(r["source_file"] for r in got.collect()) == {V1, V2}
+    assert run().count() == 12
+    bad = "pr.data.1.AllData_20250501_083000"
+    _write(f"{src}/{bad}", HEADER + "\n" + obs_line("PRS30006032", 2013, "Q01", "1.0") + "\textra")
+    with pytest.raises(Exception, match="no_rescued_data"):
+        run()
+    assert spark.read.parquet(f"{work}/raw").count() == 12
