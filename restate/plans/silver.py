@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restate.contracts.layouts import LAYOUT_BY_DATASET
-from restate.contracts.rules import expect
 from restate.functions.text import clean, field, null_placeholder
 from restate.operators.latest import latest_per_key
 from restate.sources.lines import accepted_lines, observation_values, read_lines
@@ -138,17 +137,6 @@ def silver_lookups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def lookup_labels(lookups: DataFrame, name: str, label: str) -> DataFrame:
-    """``(code, label)`` of one lookup."""
-    return lookups.filter(F.col("lookup") == name).select("code", F.col("text").alias(label))
-
-
-def publish_checked(df: DataFrame, keys: list[str], what: str) -> DataFrame:
-    """Fail, naming the column, when a key is null; otherwise return ``df``."""
-    expect(df, {f"{k}_not_null": F.col(k).isNotNull() for k in keys}, what)
-    return df
-
-
 # --- result SQL (DuckDB dialect, line tables registered as views) --------
 
 # Accepted observation lines of both observation files, typed, with version.

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from restate.contracts.layouts import (
     LAYOUTS, LOOKUP_CODE_PATTERNS, MEASURE_CODE_PATTERN, PERIOD_PATTERN, SERIES_ID_PATTERN,

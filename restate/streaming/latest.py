@@ -11,7 +11,6 @@ see one consistent table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restate.plans.silver import OBSERVATION_COLUMNS, OBSERVATION_KEY
