@@ -19,9 +19,11 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf(data_dir) -> str:
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf(request, data_dir) -> str:
+    """Table folders the result-SQL comparisons run on: a regular one and one with
+    nulls, stored copies of rows and repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="session")

@@ -59,6 +59,11 @@ def test_distinct_series_estimate_within_six_percent(spark, root):
     acc = acc.drop_duplicates(["source_file", "line_no"])
     acc["sid"] = acc["fields"].apply(lambda f: f[0].strip(" "))
     got = {r["source_file"]: r for r in quality.approx_distinct_series_per_file(spark, root).collect()}
+    files = {r["source_file"] for r in spark.read.parquet(f"{root}/data_lines.parquet")
+             .select("source_file").distinct().collect()}
+    assert set(got) == files
+    for name in files - set(acc["source_file"]):
+        assert (got[name]["approx_series"], got[name]["exact_lines"]) == (0.0, 0)
     for name, g in acc.groupby("source_file"):
         exact = g["sid"].nunique()
         assert got[name]["exact_lines"] == len(g)
