@@ -136,3 +136,21 @@ def test_refresh_keeps_going_then_fails_on_population_gate(spark, data_dir):
         refresh_tables(spark, f"{data_dir}/sf0.01", target)
     assert current_generation(f"{target}/gold/productivity_costs_index") is not None
     assert current_generation(f"{target}/silver/population") is None
+
+
+def test_snapshot_landing_and_raw_load_are_incremental(spark, root):
+    from restate.plans.loads import RejectedFetches, land_snapshots, load_population_documents
+    from restate.session import run_dir
+
+    landing, target = run_dir(spark, "test_snapshots"), run_dir(spark, "test_raw_population")
+    decisions = {r["fetch_id"]: r for r in
+                 land_snapshots(spark, root, landing, fail_on_rejected=False).collect()}
+    assert [decisions[i]["landed"] for i in (1, 2, 3)] == [True, True, False]
+    path = f"{landing}/{decisions[1]['file_path']}"
+    with open(path, encoding="utf-8") as f:
+        assert f.read() == pd.read_parquet(f"{root}/api_payloads.parquet").body[0]
+    first = load_population_documents(spark, landing, target)
+    assert first.count() == 2
+    assert load_population_documents(spark, landing, target).count() == 0
+    with pytest.raises(RejectedFetches):
+        land_snapshots(spark, root, landing)
