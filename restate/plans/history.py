@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restate.functions.versions import file_version, logical_name
+from restate.operators.analytics import EXACT
 from restate.operators.joins import join_small
 from restate.operators.latest import latest_per_key
 from restate.plans.quality import file_list
@@ -44,6 +45,24 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
                       F.col("latest.value").alias("latest_value"))
 
 
+def revision_magnitude(spark: SparkSession, root: str) -> DataFrame:
+    """How far the latest print moved from the first, per year and period.
+
+    Over keys printed by two or more versions (NaN prints left out):
+    ``keys``, ``revised_keys`` (latest differs from first), and the mean and
+    largest absolute revision.  The sum is exact (decimal) before one final
+    division, so the mean does not depend on summation order.
+    """
+    hist = revision_history(spark, root).filter(
+        (F.col("versions") > 1) & ~F.isnan("first_value") & ~F.isnan("latest_value"))
+    rev = F.abs(F.col("latest_value").try_cast(EXACT) - F.col("first_value").try_cast(EXACT))
+    return hist.groupBy("year", "period").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("latest_value") != F.col("first_value"), 1)).alias("revised_keys"),
+        (F.try_sum(rev).cast("double") / F.count(F.lit(1))).alias("mean_abs_revision"),
+        F.max(rev).cast("double").alias("max_abs_revision"))
+
+
 def consecutive_versions(files: DataFrame, group: list[str]) -> DataFrame:
     """Add ``prev_file``/``next_file`` and their versions within each group, by version."""
     w = Window.partitionBy(*group).orderBy("version", "source_file")
@@ -229,6 +248,20 @@ SELECT series_id, year, period, count(*) AS versions, count(DISTINCT value) AS d
        max(version) AS latest_version, arg_max(value, version) AS latest_value
 FROM kv WHERE logical_name = 'pr.data.1.AllData' GROUP BY series_id, year, period"""
 
+REVISION_MAGNITUDE_SQL = "WITH " + KEY_VALUES_CTE + """,
+hist AS (
+  SELECT series_id, year, period, count(*) AS versions,
+         arg_min(value, version) AS first_value, arg_max(value, version) AS latest_value
+  FROM kv WHERE logical_name = 'pr.data.1.AllData' GROUP BY series_id, year, period
+)
+SELECT year, period, count(*) AS keys, count_if(latest_value <> first_value) AS revised_keys,
+       CAST(sum(abs(CAST(latest_value AS DECIMAL(38, 12)) - CAST(first_value AS DECIMAL(38, 12))))
+            AS DOUBLE) / count(*) AS mean_abs_revision,
+       CAST(max(abs(CAST(latest_value AS DECIMAL(38, 12)) - CAST(first_value AS DECIMAL(38, 12))))
+            AS DOUBLE) AS max_abs_revision
+FROM hist WHERE versions > 1 AND NOT isnan(first_value) AND NOT isnan(latest_value)
+GROUP BY year, period"""
+
 VERSION_DIFF_SQL = "WITH " + KEY_VALUES_CTE + """
 SELECT o.logical_name, o.version, o.previous_version,
   (SELECT count(*) FROM kv n WHERE n.source_file = o.source_file AND NOT EXISTS (

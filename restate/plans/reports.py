@@ -16,13 +16,13 @@ KEY = ["series_id", "year", "period"]
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean computed on exact decimals (NaN when any input is NaN).
+    """Mean of an exact decimal sum, divided once as a double (NaN when any input is NaN).
 
     Summing doubles in shuffle order can differ in the last bit between runs;
-    the decimal sum does not, and differences of nearly equal means stay exact.
+    the decimal sum does not.
     """
     return (F.when(F.max(F.isnan(value)), F.lit(float("nan")))
-            .otherwise((F.try_sum(value.try_cast(EXACT)) / F.count(value)).cast("double")))
+            .otherwise(F.try_sum(value.try_cast(EXACT)).cast("double") / F.count(value)))
 
 
 def annual_figures(spark: SparkSession, root: str, drop_nan: bool = False) -> DataFrame:
@@ -307,7 +307,7 @@ SELECT a.sector_code, a.measure_code, a.year, a.series, a.mean_value, l.text AS
 FROM (
   SELECT substr(series_id, 4, 4) AS sector_code, substr(series_id, 9, 2) AS measure_code, year,
          count(*) AS series,
-         CAST(sum(TRY_CAST(value AS {EXACT_SQL})) / count(*) AS DOUBLE) AS mean_value
+         CAST(sum(TRY_CAST(value AS {EXACT_SQL})) AS DOUBLE) / count(*) AS mean_value
   FROM silver WHERE period = 'Q05' AND NOT isnan(value) GROUP BY 1, 2, 3) a
 LEFT JOIN lookups l ON l.lookup = 'sector' AND l.code = a.sector_code""", lookups=True)
 

@@ -18,6 +18,7 @@ CASES = [
     ("freshness_report", history.freshness_report, history.FRESHNESS_REPORT_SQL),
     ("label_changes", history.label_changes, history.LABEL_CHANGES_SQL),
     ("series_catalog_diff", history.series_catalog_diff, history.SERIES_CATALOG_DIFF_SQL),
+    ("revision_magnitude", history.revision_magnitude, history.REVISION_MAGNITUDE_SQL),
 ]
 
 
