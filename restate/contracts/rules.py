@@ -54,3 +54,15 @@ def expect(df: DataFrame, rules: Mapping[str, Column], what: str) -> None:
     bad = failed_rules(df, rules)
     if bad:
         raise ContractViolation(what, bad)
+
+
+def require_not_null(df: DataFrame, keys: list[str], what: str) -> DataFrame:
+    """Guard key columns in flight: a null key fails the job that computes ``df``.
+
+    No extra pass over the data: each key is replaced by
+    ``CASE WHEN key IS NULL THEN raise_error(...) ELSE key END``, so a write
+    of ``df`` fails before its output is published, naming the column.
+    """
+    guarded = {k: F.when(F.col(k).isNull(), F.raise_error(F.lit(f"{what}: null {k}")))
+               .otherwise(F.col(k)) for k in keys}
+    return df.withColumns(guarded)

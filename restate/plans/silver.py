@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restate.contracts.layouts import LAYOUT_BY_DATASET
+from restate.contracts.rules import require_not_null
 from restate.functions.text import clean, field, null_placeholder
 from restate.operators.latest import latest_per_key
 from restate.sources.lines import accepted_lines, observation_values, read_lines
@@ -43,8 +44,10 @@ def latest_observations(typed: DataFrame) -> DataFrame:
 
 
 def silver_observations(spark: SparkSession, root: str, dataset: str = "all_data") -> DataFrame:
-    """Cleaned observations of ``all_data`` or ``current_data``."""
-    return latest_observations(accepted_observations(spark, root, dataset))
+    """Cleaned observations of ``all_data`` or ``current_data`` (a null key fails the job)."""
+    typed = require_not_null(accepted_observations(spark, root, dataset), OBSERVATION_KEY,
+                             f"silver {dataset}")
+    return latest_observations(typed)
 
 
 def silver_all_data(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +96,8 @@ def cleanse_series_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_series(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per series id from the newest catalogue version listing it."""
-    rows = series_fields(read_lines(spark, root, "series"))
+    rows = require_not_null(series_fields(read_lines(spark, root, "series")), ["series_id"],
+                            "silver series")
     latest = latest_per_key(rows, ["series_id"], ["version", *SERIES_TEXT], SERIES_TEXT)
     return type_series(latest).select("series_id", *SERIES_TEXT)
 
@@ -127,7 +131,8 @@ def silver_lookups(spark: SparkSession, root: str) -> DataFrame:
     The result is bounded by the code formats (at most 10,153 rows over all
     seven lookups), which is why label joins may broadcast it.
     """
-    rows = lookup_fields(read_lines(spark, root, "lookup"))
+    rows = require_not_null(lookup_fields(read_lines(spark, root, "lookup")), ["lookup", "code"],
+                            "silver lookups")
     latest = latest_per_key(rows, ["lookup", "code"], ["version", *LOOKUP_TEXT], LOOKUP_TEXT)
     return latest.select(
         "lookup", "code", "text", "detail",

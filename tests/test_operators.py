@@ -289,3 +289,12 @@ def test_delimited_stream_loads_new_files_once_and_fails_on_rules(spark):
     with pytest.raises(Exception, match="no_rescued_data"):
         run()
     assert spark.read.parquet(f"{work}/raw").count() == 12
+
+
+def test_null_key_guard_fails_the_job(spark):
+    from restate.contracts.rules import require_not_null
+
+    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    assert require_not_null(df.filter("k IS NOT NULL"), ["k"], "t").count() == 1
+    with pytest.raises(Exception, match="null k"):
+        require_not_null(df, ["k"], "t").collect()
