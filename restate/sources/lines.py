@@ -62,18 +62,27 @@ def body_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
+_DECLARATIONS: dict[tuple[str, int, tuple[str, ...]], DataFrame] = {}
+
+
 def declarations(spark: SparkSession, layouts: list[Layout] | None = None) -> DataFrame:
     """The declared datasets as a tiny literal table (one row per layout).
 
     Built from literals so it plans as a local relation on the JVM (no
-    Python worker is needed to scan it).
+    Python worker is needed to scan it); built once per session and reused,
+    since it never changes.
     """
-    rows = [F.struct(F.lit(lay.logical_name).alias("logical_name"),
-                     F.lit(lay.dataset).alias("dataset"), F.lit(lay.kind).alias("kind"),
-                     F.array(*[F.lit(c) for c in lay.columns]).alias("declared"),
-                     F.lit(len(lay.columns)).alias("n_declared"))
-            for lay in (layouts or LAYOUTS)]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    layouts = layouts or LAYOUTS
+    key = (spark.sparkContext.applicationId, id(spark),
+           tuple(lay.logical_name for lay in layouts))
+    if key not in _DECLARATIONS:
+        rows = [F.struct(F.lit(lay.logical_name).alias("logical_name"),
+                         F.lit(lay.dataset).alias("dataset"), F.lit(lay.kind).alias("kind"),
+                         F.array(*[F.lit(c) for c in lay.columns]).alias("declared"),
+                         F.lit(len(lay.columns)).alias("n_declared"))
+                for lay in layouts]
+        _DECLARATIONS[key] = spark.range(1).select(F.inline(F.array(*rows)))
+    return _DECLARATIONS[key]
 
 
 def declared_logical_name(name: Column) -> Column:
