@@ -249,3 +249,32 @@ def test_nation_name_changes(spark, case):
             names.setdefault(r["nation_id"], set()).add(r["nation"])
     want = sorted(((k, sorted(v)) for k, v in names.items() if len(v) > 1), key=repr)
     assert rows(population_reports.nation_name_changes(spark, root), "nation_id", "names") == want
+
+
+def test_envelope_rules_on_made_up_documents(spark):
+    """Each document below is made up for the test."""
+    from pyspark.sql import functions as F
+
+    from restate.plans.population import typed_documents
+
+    cols = ["Nation ID", "Nation", "Year", "Population"]
+    rec = {"Nation ID": "01000US", "Nation": " Testland ", "Year": 2014, "Population": 1.2e8}
+    docs = {
+        "ok": {"annotations": {}, "columns": cols, "data": [rec], "page": {}},
+        "reordered": {"annotations": {}, "columns": cols[::-1], "data": [rec], "page": {}},
+        "empty_data": {"annotations": {}, "columns": cols, "data": [], "page": {}},
+        "extra_column": {"annotations": {}, "columns": cols + ["Slug"], "data": [rec], "page": {}},
+        "unknown_key": {"annotations": {}, "columns": cols, "data": [rec], "page": {}, "zz": 1},
+        "not_object": [1, 2],
+    }
+    rows = [(name, json.dumps(d)) for name, d in docs.items()]
+    df = spark.createDataFrame(rows, "source_file string, body string").withColumn(
+        "doc", F.col("body"))
+    got = {r["source_file"]: r for r in typed_documents(df).collect()}
+    assert got["ok"]["doc_ok"] and got["reordered"]["doc_ok"]
+    assert got["empty_data"]["rule_has_data"] and not got["empty_data"]["doc_ok"]
+    assert got["extra_column"]["rule_expected_columns"]
+    assert got["unknown_key"]["unknown_keys"] == ["zz"] and got["unknown_key"]["rule_no_rescued_data"]
+    assert not got["not_object"]["doc_ok"]
+    text = json.loads(check_document(json.dumps(docs["ok"]).replace("120000000.0", "1.2e+08"))[2])
+    assert text["data"][0]["Population"] == "1.2e+08"
