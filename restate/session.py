@@ -50,7 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None  # remote sessions expose no SparkContext
         if base:
             # setCheckpointDir appends a per-application folder; use its parent.
             base = base.rsplit("/", 1)[0]
@@ -63,3 +66,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/restate/{job}/{uuid.uuid4().hex}"
+
+
+def session_key(spark: SparkSession) -> str:
+    """A string that identifies the session's application (classic or remote)."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return str(getattr(spark, "session_id", id(spark)))

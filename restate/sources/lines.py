@@ -22,6 +22,7 @@ from restate.functions.text import (
 )
 from restate.functions.versions import file_version
 from restate.operators.joins import join_small
+from restate.session import session_key
 from restate.sources.tables import read_table
 
 # Line table holding each kind of file.
@@ -73,8 +74,7 @@ def declarations(spark: SparkSession, layouts: list[Layout] | None = None) -> Da
     since it never changes.
     """
     layouts = layouts or LAYOUTS
-    key = (spark.sparkContext.applicationId, id(spark),
-           tuple(lay.logical_name for lay in layouts))
+    key = (session_key(spark), id(spark), tuple(lay.logical_name for lay in layouts))
     if key not in _DECLARATIONS:
         rows = [F.struct(F.lit(lay.logical_name).alias("logical_name"),
                          F.lit(lay.dataset).alias("dataset"), F.lit(lay.kind).alias("kind"),
