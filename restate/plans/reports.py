@@ -362,3 +362,9 @@ SELECT dimension, code, count(DISTINCT series_id) AS series FROM (
 WHERE NOT EXISTS (SELECT 1 FROM lookups l WHERE l.lookup = x.dimension AND l.code = x.code)
 GROUP BY dimension, code""", lookups=True)
 
+
+SERIES_TREND_SLOPE_SQL = silver_sql("""
+SELECT series_id, count(value) AS n, regr_slope(value, CAST(year AS DOUBLE)) AS slope,
+       regr_intercept(value, CAST(year AS DOUBLE)) AS intercept
+FROM silver WHERE period = 'Q05' AND NOT isnan(value)
+GROUP BY series_id HAVING count(value) >= 3""")

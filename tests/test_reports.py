@@ -17,6 +17,7 @@ CASES = [
     ("sector_annual_mean", reports.sector_annual_mean, reports.SECTOR_ANNUAL_MEAN_SQL),
     ("coverage_by_dimension", reports.coverage_by_dimension, reports.COVERAGE_BY_DIMENSION_SQL),
     ("footnote_usage", reports.footnote_usage, reports.FOOTNOTE_USAGE_SQL),
+    ("series_trend_slope", reports.series_trend_slope, reports.SERIES_TREND_SLOPE_SQL),
     ("current_vs_all_data_mismatch", reports.current_vs_all_data_mismatch,
      reports.CURRENT_VS_ALL_DATA_MISMATCH_SQL),
     ("catalog_coverage", reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
