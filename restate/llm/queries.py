@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from restate.llm.fingerprints import compare_with_neighbours
+from restate.llm.mixing import mix_sources
 from restate.llm.near_duplicates import near_duplicates
+from restate.llm.quality import fit_quality, score_quality
 from restate.llm.tables import read
+from restate.llm.token_counts import count_tokens
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 differing bits."""
     return near_duplicates(read(spark, tables_dir, "documents"), shingle_words=4, radius=4)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from each document."""
+    return mix_sources(read(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept for testing: one fifth, by a checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labels that are not held out."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit_quality(docs, read(spark, tables_dir, "labels").where(~held_out()))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def compared_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, of their edited forms, and how near their neighbours are."""
+    return compare_with_neighbours(read(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, flagging those that exceed a 4,096-token context."""
+    return count_tokens(read(spark, tables_dir, "documents"), limit=4096)
