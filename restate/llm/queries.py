@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restate.llm.decontamination import find_benchmark_words
 from restate.llm.fingerprints import compare_with_neighbours
 from restate.llm.mixing import mix_sources
 from restate.llm.near_duplicates import near_duplicates
 from restate.llm.quality import fit_quality, score_quality
+from restate.llm.repeated_passages import remove_repeats
 from restate.llm.tables import read
 from restate.llm.token_counts import count_tokens
 
@@ -45,3 +47,17 @@ def compared_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, flagging those that exceed a 4,096-token context."""
     return count_tokens(read(spark, tables_dir, "documents"), limit=4096)
+
+
+def benchmark_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 10-word phrases of the benchmark."""
+    found = find_benchmark_words(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without 50-byte passages that earlier documents have."""
+    left = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +160,7 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
         for batch in batches:
-            sizes = pa.compute.binary_length(batch.column("text"))
+            sizes = pc.binary_length(batch.column("text"))
             counts = []
             for start in range(0, batch.num_rows, 256):
                 texts = batch.column("text").slice(start, 256).to_pylist()
