@@ -9,6 +9,7 @@ from restate.llm.decontamination import find_benchmark_words
 from restate.llm.fingerprints import compare_with_neighbours
 from restate.llm.mixing import mix_sources
 from restate.llm.near_duplicates import near_duplicates
+from restate.llm.page_text import extract_main_text
 from restate.llm.quality import fit_quality, score_quality
 from restate.llm.repeated_passages import remove_repeats
 from restate.llm.tables import read
@@ -61,3 +62,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 50-byte passages that earlier documents have."""
     left = remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read(spark, tables_dir, "pages"))
