@@ -132,3 +132,18 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, as they are, whose whole text scores ``least`` or more.
+
+    Null and empty texts stay if a text of average quality would.
+    """
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(model.scores(texts) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

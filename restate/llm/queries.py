@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restate.llm.chat import rotate_perspectives
 from restate.llm.decontamination import find_benchmark_words
 from restate.llm.fingerprints import compare_with_neighbours
 from restate.llm.mixing import mix_sources
@@ -67,3 +68,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def rotated_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as training text, once for each of its participants."""
+    return rotate_perspectives(read(spark, tables_dir, "conversations"))
