@@ -17,7 +17,7 @@ from restate.llm.tables import pieces, written
 
 BLOCK_BYTES = 1 << 21
 # Text bytes for each group of anchors; sets how finely the comparison is divided.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 6 << 20
 ANCHOR = 20
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -93,7 +93,7 @@ def segments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def packed(*arrays: np.ndarray) -> list[bytes]:
-    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 1) for a in arrays]
+    return [zstandard.compress(np.ascontiguousarray(a).tobytes(), 3) for a in arrays]
 
 
 def unpacked(blob: bytes, kind) -> np.ndarray:
@@ -192,14 +192,16 @@ def repeated_strings(texts: np.ndarray, starts: np.ndarray, length: int) -> tupl
 
 
 def earliest_holders(texts: list[np.ndarray], counts: list[np.ndarray], first_ids: list[np.ndarray],
-                     last_ids: list[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
+                     spreads: list[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
     """For runs of starts in segments, the smallest id whose document has the strings there.
 
+    A segment comes with the smallest id of its holders in a block and how far their ids spread.
     Returns segment number, first start, end and id, only where some holder of the segment has a
     larger id.
     """
     text, count = np.concatenate(texts), np.concatenate(counts).astype(np.int64)
-    first, last = np.concatenate(first_ids), np.concatenate(last_ids)
+    first = np.concatenate(first_ids)
+    last = first + np.concatenate(spreads)
     sizes = count + length - 1
     base = np.cumsum(sizes) - sizes
     segment = np.repeat(np.arange(len(count)), count)
@@ -292,7 +294,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return table(rows, ["part", "block", "hashes"], [pa.int64(), pa.int64(), pa.binary()])
 
     def send_segments(left: pa.Table, right: pa.Table) -> pa.Table:
-        names, kinds = ["part", "block", "texts", "counts", "first", "last"], [pa.int64()] * 2 + [pa.binary()] * 4
+        names, kinds = ["part", "block", "texts", "counts", "first", "spread"], [pa.int64()] * 2 + [pa.binary()] * 4
         if not right.num_rows:
             return table([], names, kinds)
         row = left.to_pylist()[0]
@@ -314,12 +316,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             sizes = block.counts[some] + length - 1
             take = np.repeat(block.starts[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             rows.append((group, row["block"], *packed(
-                block.text[take], block.counts[some].astype(np.uint8), ids[first], ids[np.r_[first[1:], len(ids)] - 1])))
+                block.text[take], block.counts[some].astype(np.uint8), ids[first],
+                ids[np.r_[first[1:], len(ids)] - 1] - ids[first])))
         return table(rows, names, kinds)
 
     def find_holders(messages: pa.Table) -> pa.Table:
         fields = [[unpacked(b, kind) for b in messages[name].to_pylist()] for name, kind in
-                  (("texts", np.uint8), ("counts", np.uint8), ("first", np.int64), ("last", np.int64))]
+                  (("texts", np.uint8), ("counts", np.uint8), ("first", np.int64), ("spread", np.int64))]
         segment, begin, end, holder = earliest_holders(*fields, length)
         text, count = np.concatenate(fields[0]), np.concatenate(fields[1]).astype(np.int64)
         ends = np.cumsum(count + length - 1)
@@ -350,7 +353,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sent = blocks.mapInArrow(send_anchors, "part long, block long, hashes binary, several binary")
     shared = sent.groupBy("part").applyInArrow(find_shared, "part long, block long, hashes binary")
     texts = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send_segments, "part long, block long, texts binary, counts binary, first binary, last binary")
+        send_segments, "part long, block long, texts binary, counts binary, first binary, spread binary")
     holders = texts.groupBy("part").applyInArrow(
         find_holders, "block long, hashes binary, begin binary, end binary, holder binary")
     measures = [T.StructField(n, T.LongType()) for n in MEASURES[:3]] + [T.StructField(MEASURES[3], T.StringType())]
