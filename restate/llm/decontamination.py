@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restate.llm.fm_index import FMIndex
-from restate.llm.tables import utf8
+from restate.llm.tables import lean, pieces, utf8
 
 # Letters A-Z become a-z; digits, a-z and bytes of other characters stay; all else divides words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 PAIR_SLOTS = 1 << 22
+# Text that one index covers.
+SHARD_BYTES = 1 << 23
 
 
 @dataclass
@@ -136,7 +138,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     rows = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text", SHARD_BYTES):
             starts, hit, items = search_shard(batch.column("text").to_pylist(), phrases)
             hits = np.diff(np.r_[0, np.cumsum(hit)][starts])
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +146,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                  pa.array([sorted(i) for i in items], pa.list_(pa.string()))], ["id", "n_words", "n_hit", "items"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, n_words long, n_hit long, items array<string>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lean(run), f"id {kind}, n_words long, n_hit long, items array<string>").withColumnRenamed("id", id_col)
 
 
 def remove_benchmark_words(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = 10) -> DataFrame:
@@ -156,7 +158,7 @@ def remove_benchmark_words(docs: DataFrame, benchmark: DataFrame, text_col: str
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, text_col, SHARD_BYTES):
             texts = batch.column(at).cast(pa.binary()).to_pylist()
             starts, hit, _ = search_shard([t or b"" for t in texts], phrases)
             for row in np.flatnonzero(np.diff(np.r_[0, np.cumsum(hit)][starts])):
@@ -165,4 +167,4 @@ def remove_benchmark_words(docs: DataFrame, benchmark: DataFrame, text_col: str
                        for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(lean(run), docs.schema)

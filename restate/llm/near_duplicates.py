@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from restate.llm import bit_slices
 from restate.llm.components import connected_components
-from restate.llm.tables import utf8, written
+from restate.llm.tables import lean, utf8, written
 from restate.operators.joins import join_small
 
 HASH_SEED = 42
@@ -58,7 +58,7 @@ def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words
                 [batch.column("id"), pa.array(prints, pa.int64())], ["id", "fingerprint"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, fingerprint long")
+    return rows.mapInArrow(lean(run), f"id {kind}, fingerprint long")
 
 
 def bucket_masks(radius: int) -> list[int]:
@@ -100,7 +100,7 @@ def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return (split.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(lean(run), "a long, b long"))
 
 
 def whole_runs(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17,

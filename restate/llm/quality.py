@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restate.llm.tables import utf8
+from restate.llm.tables import lean, pieces, utf8
 
 LEVEL = 3
 DICTIONARY_BYTES = 256 << 10
@@ -19,6 +19,8 @@ DICTIONARY_BYTES = 256 << 10
 PART_BYTES = 1024
 # A text's difference counts as if so many bytes of average text came with it.
 PRIOR_BYTES = 32
+# Text that is taken out of a batch at a time.
+SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -126,12 +128,12 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text", SLICE_BYTES):
             scores = model.scores(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lean(run), f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
@@ -142,8 +144,8 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", leas
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, text_col, SLICE_BYTES):
             texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
             yield batch.filter(pa.array(model.scores(texts) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(lean(run), docs.schema)

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restate.llm.tables import pieces, written
+from restate.llm.tables import lean, lean_group, pieces, written
 
 BLOCK_BYTES = 1 << 21
 # Text bytes for each group of anchors; sets how finely the comparison is divided.
 GROUP_BYTES = 6 << 20
+# Compression of the blocks' rows, which are stored once and shuffled once.
+ROWS_LEVEL = 6
 ANCHOR = 20
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -31,7 +33,10 @@ class PrefixHashes:
 
     def __init__(self, text: np.ndarray):
         self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(text)), out=self.sums[1:])
+        terms = self.sums[1:]
+        np.add(text, np.uint64(1), out=terms)
+        terms *= powers(BASE, len(text))
+        np.cumsum(terms, out=terms)
         self.down = powers(UNBASE, len(text) + 1)
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
@@ -49,7 +54,7 @@ def powers(base: int, n: int) -> np.ndarray:
         made = np.full(size, base, np.uint64)
         made[0] = 1
         known = np.cumprod(made)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= 2 * BLOCK_BYTES:
             _POWERS[base] = known
     return known[:n]
 
@@ -140,7 +145,8 @@ def blocks_of(docs: DataFrame, text_col: str, length: int) -> DataFrame:
             text, offsets = joined_text(rows.column(text_at))
             starts, counts, anchors = segments(text, offsets, length)
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            packing = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=ROWS_LEVEL))
+            with pa.ipc.new_stream(sink, rows.schema, options=packing) as out:
                 out.write_batch(rows)
             arrays = packed(np.diff(starts, prepend=0).astype(np.int32), counts.astype(np.uint8),
                             (anchors - starts).astype(np.uint8))
@@ -150,7 +156,7 @@ def blocks_of(docs: DataFrame, text_col: str, length: int) -> DataFrame:
                 pa.schema([("block", pa.int64()), ("rows", pa.binary()), ("n_bytes", pa.int64()),
                            ("starts", pa.binary()), ("counts", pa.binary()), ("anchors", pa.binary())]))
 
-    return docs.mapInArrow(run, Block.SCHEMA)
+    return docs.mapInArrow(lean(run), Block.SCHEMA)
 
 
 def group_numbers(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -350,15 +356,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             np.add.at(change, block.starts[segment] + end[run] + length - 1, -1)
         return without(block, np.cumsum(change[:-1]) > 0, text_at)
 
-    sent = blocks.mapInArrow(send_anchors, "part long, block long, hashes binary, several binary")
-    shared = sent.groupBy("part").applyInArrow(find_shared, "part long, block long, hashes binary")
+    sent = blocks.mapInArrow(lean(send_anchors), "part long, block long, hashes binary, several binary")
+    shared = sent.groupBy("part").applyInArrow(lean_group(find_shared), "part long, block long, hashes binary")
     texts = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send_segments, "part long, block long, texts binary, counts binary, first binary, spread binary")
+        lean_group(send_segments), "part long, block long, texts binary, counts binary, first binary, spread binary")
     holders = texts.groupBy("part").applyInArrow(
-        find_holders, "block long, hashes binary, begin binary, end binary, holder binary")
+        lean_group(find_holders), "block long, hashes binary, begin binary, end binary, holder binary")
     measures = [T.StructField(n, T.LongType()) for n in MEASURES[:3]] + [T.StructField(MEASURES[3], T.StringType())]
     return blocks.groupBy("block").cogroup(holders.groupBy("block")).applyInArrow(
-        cut_out, T.StructType([*docs.schema.fields, *measures]))
+        lean_group(cut_out), T.StructType([*docs.schema.fields, *measures]))
 
 
 def without(block: Block, removed: np.ndarray, text_at: int) -> pa.Table:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import inspect
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,3 +52,38 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
                 start, held = row, 0
             held += size
         yield batch.slice(start)
+
+
+def give_back() -> None:
+    """Return freed memory to the system. Python workers are reused, and would keep each task's peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+         ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, a function for ``mapInArrow``, that leaves no freed memory behind."""
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            give_back()
+    return wrapped
+
+
+def lean_group(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``work``, a function for ``applyInArrow``, that leaves no freed memory behind."""
+    if len(inspect.signature(work).parameters) == 1:
+        def single(rows: pa.Table) -> pa.Table:
+            result = work(rows)
+            give_back()
+            return result
+        return single
+
+    def pair(left: pa.Table, right: pa.Table) -> pa.Table:
+        result = work(left, right)
+        give_back()
+        return result
+    return pair
