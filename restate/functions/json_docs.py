@@ -59,9 +59,10 @@ def check_document(body: str | None) -> tuple[bool, str | None, str | None]:
     try:
         parsed = json.loads(body, parse_float=_Number, parse_int=_Number,
                             parse_constant=_reject_constant)
+        # Escapes keep half surrogate pairs, which no UTF-8 text can hold.
+        return True, None, json.dumps(_numbers_as_text(parsed))
     except (ValueError, RecursionError) as exc:
         return False, f"not a JSON document: {exc}", None
-    return True, None, json.dumps(_numbers_as_text(parsed), ensure_ascii=False)
 
 
 @F.pandas_udf(CHECKED_SCHEMA)

@@ -58,14 +58,6 @@ def utc_token(ts: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), TOKEN_FORMAT)
 
 
-def with_versions(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Add ``logical_name`` and ``version`` columns derived from a file name."""
-    return df.withColumns({
-        "logical_name": logical_name(F.col(name_col)),
-        "version": file_version(F.col(name_col)),
-    })
-
-
 def require_versions(files: DataFrame, name_col: str = "source_file") -> None:
     """Fail naming every file whose name has no valid version token.
 
@@ -73,7 +65,7 @@ def require_versions(files: DataFrame, name_col: str = "source_file") -> None:
     when offenders exist, and then only the offending names).
     """
     bad = files.filter(file_version(F.col(name_col)).isNull()).select(name_col)
-    offenders = [r[0] for r in bad.limit(50).collect()]
+    offenders = [r[0] for r in bad.collect()]
     if offenders:
         raise UnversionedFileError(
             "file names without a version token: " + ", ".join(map(str, offenders)))

@@ -7,41 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact decimal used to compare sums of double values without floating noise.
+# Decimal that holds usual values exactly, so that sums don't depend on the order of rows.
 EXACT = "decimal(38,12)"
 
 
+def exact_decimal(value: Column) -> Column:
+    """The value as a decimal; null where that would change it (too large, too fine, not finite)."""
+    decimal = value.try_cast(EXACT)
+    return F.when(decimal.cast("double") == value, decimal)
+
+
+def exact_total(value: Column) -> Column:
+    """Aggregate: the decimal sum of a group, or null if a value or the sum has no exact decimal."""
+    decimal = exact_decimal(value)
+    return F.when(F.count(decimal) == F.count(value), F.try_sum(decimal))
+
+
+def total(value: Column) -> Column:
+    """Aggregate: the sum as a double, from exact decimals where possible.
+
+    NaN when any value is NaN; infinite and very large values are added as doubles.
+    """
+    return F.when(F.max(F.isnan(value)), F.lit(float("nan"))).otherwise(
+        F.coalesce(exact_total(value).cast("double"), F.sum(value)))
+
+
+def difference(a: Column, b: Column) -> Column:
+    """``a - b`` as a double, from exact decimals where possible."""
+    return F.coalesce(F.try_subtract(exact_decimal(a), exact_decimal(b)).cast("double"), a - b)
+
+
 def period_totals(obs: DataFrame, keys: Sequence[str], periods: Sequence[str] | None = None,
                   value: str = "value") -> DataFrame:
     """Sum of ``value`` per key over the given periods (all when ``None``).
 
-    Returns ``total`` (double; NaN when any input is NaN), ``exact_total``
-    (exact decimal sum, null when a value is not finite) and ``n`` (rows
-    summed).  Partial years are included as they are.  A plain hash
-    aggregate: partial sums are combined before the shuffle.
+    Returns ``total`` (see :func:`total`), ``exact_total`` (its decimal, null
+    when there is none) and ``n`` (rows summed).  Partial years are included
+    as they are.  A plain hash aggregate: partial sums are combined before
+    the shuffle.
     """
     df = obs if periods is None else obs.filter(F.col("period").isin(list(periods)))
     v = F.col(value)
-    agg = df.groupBy(*keys).agg(
-        F.sum(v).alias("_float"),
-        F.try_sum(v.try_cast(EXACT)).alias("_exact"),
-        F.count(v.try_cast(EXACT)).alias("_n_exact"),
-        F.count(v).alias("n"),
-        F.max(F.isnan(v)).alias("has_nan"),
-    )
-    exact_ok = (F.col("_n_exact") == F.col("n")) & ~F.col("has_nan")
-    return agg.select(
-        *keys, "n", "has_nan",
-        F.when(F.col("has_nan"), F.lit(float("nan")))
-         .when(exact_ok, F.col("_exact").cast("double"))
-         .otherwise(F.col("_float")).alias("total"),
-        F.when(exact_ok, F.col("_exact")).alias("exact_total"),
-    )
+    return df.groupBy(*keys).agg(
+        total(v).alias("total"), exact_total(v).alias("exact_total"), F.count(v).alias("n"))
 
 
 def total_rank(year_col: str = "year") -> list[Column]:
-    """Ranking tuple: NaN totals first, then the exact total, then the earliest year."""
-    return [F.col("has_nan"), F.col("exact_total"), F.col("total"), -F.col(year_col)]
+    """Ranking tuple: the greatest total (NaN above all, then infinity), then the earliest year.
+
+    Totals that are one double are told apart by their decimals.
+    """
+    return [F.col("total"), F.col("exact_total"), -F.col(year_col)]
 
 
 def attach_labels(df: DataFrame, lookups: DataFrame,

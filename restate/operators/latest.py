@@ -1,6 +1,6 @@
 """Keep one row per key: the newest version, or the best-scoring row.
 
-Both operators are a single hash aggregate of ``max(struct(order..., payload))``.
+Both operators are a single aggregate of ``max(struct(order..., payload))``.
 Struct ordering compares fields left to right, puts null below any value and
 NaN above every number, which is exactly the tie-break order the cleaned
 tables need.  Unlike ``row_number`` over a window, the aggregate combines

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restate.functions.versions import file_version, logical_name
-from restate.operators.analytics import EXACT
+from restate.operators.analytics import difference, total
 from restate.operators.joins import join_small
 from restate.operators.latest import latest_per_key
 from restate.plans.quality import file_list
@@ -50,17 +50,16 @@ def revision_magnitude(spark: SparkSession, root: str) -> DataFrame:
 
     Over keys printed by two or more versions (NaN prints left out):
     ``keys``, ``revised_keys`` (latest differs from first), and the mean and
-    largest absolute revision.  The sum is exact (decimal) before one final
-    division, so the mean does not depend on summation order.
+    largest absolute revision.
     """
     hist = revision_history(spark, root).filter(
         (F.col("versions") > 1) & ~F.isnan("first_value") & ~F.isnan("latest_value"))
-    rev = F.abs(F.col("latest_value").try_cast(EXACT) - F.col("first_value").try_cast(EXACT))
+    rev = F.abs(difference(F.col("latest_value"), F.col("first_value")))
     return hist.groupBy("year", "period").agg(
         F.count(F.lit(1)).alias("keys"),
         F.count(F.when(F.col("latest_value") != F.col("first_value"), 1)).alias("revised_keys"),
-        (F.try_sum(rev).cast("double") / F.count(F.lit(1))).alias("mean_abs_revision"),
-        F.max(rev).cast("double").alias("max_abs_revision"))
+        (total(rev) / F.count(F.lit(1))).alias("mean_abs_revision"),
+        F.max(rev).alias("max_abs_revision"))
 
 
 def consecutive_versions(files: DataFrame, group: list[str]) -> DataFrame:
@@ -143,14 +142,10 @@ def observation_lineage(spark: SparkSession, root: str) -> DataFrame:
 def deleted_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned keys absent from the newest full-history version, kept from older ones."""
     lines = observation_lines(spark, root, "all_data")
-    newest = (accepted_files(lines, "observation")
-              .select("source_file", file_version(F.col("source_file")).alias("version"))
-              .orderBy(F.col("version").desc()).limit(1))
-    typed = accepted_observations(spark, root, "all_data", lines)
-    newest_keys = typed.join(F.broadcast(newest.select("source_file")), "source_file").select(
-        *KEY).distinct()
-    silver = silver_with_origin(spark, root, lines)
-    gone = silver.join(newest_keys, KEY, "left_anti")
+    newest = accepted_files(lines, "observation").agg(
+        F.max(file_version(F.col("source_file"))).alias("newest"))
+    # The newest version holds a key exactly when it supplies the cleaned row.
+    gone = silver_with_origin(spark, root, lines).join(F.broadcast(newest), F.col("version") < F.col("newest"))
     return gone.select(*KEY, F.col("version").alias("last_version"), "value")
 
 

@@ -9,7 +9,7 @@ the newest snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restate.contracts.rules import broken, expect
@@ -29,14 +29,22 @@ def snapshot_name(fetched_at: Column) -> Column:
 
 
 def checked_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every fetch with its landing decision: ``landed``, ``file_name``, ``error``."""
+    """Every fetch with its landing decision: ``landed``, ``file_name``, ``error``.
+
+    Snapshots are named by second. Of several good responses in one second only the first is
+    landed, as no file is overwritten.
+    """
     p = read_table(spark, root, "api_payloads", "fetch_id", "fetched_at", "http_status", "body")
     p = p.withColumn("chk", checked_json(F.col("body")))
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    landed = status_ok & F.coalesce(F.col("chk.ok"), F.lit(False))
+    good = status_ok & F.coalesce(F.col("chk.ok"), F.lit(False))
+    same_second = Window.partitionBy(good, snapshot_name(F.col("fetched_at"))).orderBy("fetched_at", "fetch_id")
+    p = p.withColumn("first", F.row_number().over(same_second) == 1)
+    landed = good & F.col("first")
     error = (F.when(F.col("http_status").isNull(), F.lit("no response received"))
              .when(~status_ok, F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")))
-             .when(~landed, F.col("chk.error")))
+             .when(~good, F.col("chk.error"))
+             .otherwise(F.lit("another response was landed in the same second")))
     return p.select(
         "fetch_id", "fetched_at", "body",
         landed.alias("landed"),

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restate.contracts.layouts import ANNUAL_PERIOD, ALL_PERIODS, QUARTERS, SERIES_ID_PARTS
-from restate.operators.analytics import EXACT, ols_fit, period_totals, range_stats
+from restate.operators.analytics import (
+    exact_decimal, exact_total, ols_fit, period_totals, range_stats, total,
+)
 from restate.plans.population import valid_population
 from restate.plans.silver import (
     silver_all_data, silver_current_data, silver_lookups, silver_series, silver_sql,
@@ -16,13 +18,8 @@ KEY = ["series_id", "year", "period"]
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of an exact decimal sum, divided once as a double (NaN when any input is NaN).
-
-    Summing doubles in shuffle order can differ in the last bit between runs;
-    the decimal sum does not.
-    """
-    return (F.when(F.max(F.isnan(value)), F.lit(float("nan")))
-            .otherwise(F.try_sum(value.try_cast(EXACT)).cast("double") / F.count(value)))
+    """Mean of a group: its total (see ``analytics.total``), divided once as a double."""
+    return total(value) / F.count(value)
 
 
 def annual_figures(spark: SparkSession, root: str, drop_nan: bool = False) -> DataFrame:
@@ -50,24 +47,22 @@ def incomplete_years(spark: SparkSession, root: str) -> DataFrame:
 def annual_average_check(spark: SparkSession, root: str) -> DataFrame:
     """Annual figure against the mean of its four quarters, for complete years."""
     obs = silver_all_data(spark, root).filter(F.col("period").isin(ALL_PERIODS))
-    is_q = F.col("period").isin(QUARTERS)
-    v = F.col("value")
+    quarter = F.when(F.col("period").isin(QUARTERS), F.col("value"))
+    annual = F.when(~F.col("period").isin(QUARTERS), F.col("value"))
     agg = obs.groupBy("series_id", "year").agg(
-        F.count(F.when(is_q, 1)).alias("quarters"),
-        F.count(F.when(~is_q, 1)).alias("annuals"),
-        F.max(F.isnan(v)).alias("has_nan"),
-        F.try_sum(F.when(is_q, v.try_cast(EXACT))).alias("q_sum"),
-        F.max(F.when(~is_q, v)).alias("annual"),
-        F.max(F.when(~is_q, v.try_cast(EXACT))).alias("annual_exact"),
+        F.count(quarter).alias("quarters"), F.count(annual).alias("annuals"),
+        F.max(F.isnan("value")).alias("has_nan"),
+        (total(quarter) / 4).alias("mean"), (exact_total(quarter) / 4).alias("exact_mean"),
+        F.max(annual).alias("annual"),
     ).filter((F.col("quarters") == 4) & (F.col("annuals") == 1))
-    mean_exact = F.col("q_sum") / F.lit(4)
     nan = F.lit(float("nan"))
+    exact = F.try_subtract(exact_decimal(F.col("annual")), F.col("exact_mean")).cast("double")
     return agg.select(
         "series_id", "year",
-        F.when(F.col("has_nan"), nan).otherwise(mean_exact.cast("double")).alias("quarter_mean"),
+        F.when(F.col("has_nan"), nan).otherwise(F.col("mean")).alias("quarter_mean"),
         "annual",
         F.when(F.col("has_nan"), nan)
-         .otherwise((F.col("annual_exact") - mean_exact).cast("double")).alias("diff"),
+         .otherwise(F.coalesce(exact, F.col("annual") - F.col("mean"))).alias("diff"),
     )
 
 

@@ -96,8 +96,12 @@ def cleanse_series_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_series(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per series id from the newest catalogue version listing it."""
-    rows = require_not_null(series_fields(read_lines(spark, root, "series")), ["series_id"],
-                            "silver series")
+    return latest_series(read_lines(spark, root, "series"))
+
+
+def latest_series(lines: DataFrame) -> DataFrame:
+    """The cleaned catalogue from the lines of its file versions (a null id fails the job)."""
+    rows = require_not_null(series_fields(lines), ["series_id"], "silver series")
     latest = latest_per_key(rows, ["series_id"], ["version", *SERIES_TEXT], SERIES_TEXT)
     return type_series(latest).select("series_id", *SERIES_TEXT)
 

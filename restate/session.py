@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from restate.files import qualified
+
 
 def get_session(master: str = "local[*]", app_name: str = "restate",
                 shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -60,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder")
-    return base.rstrip("/")
+    return qualified(spark, base).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

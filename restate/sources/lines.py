@@ -29,13 +29,14 @@ from restate.sources.tables import read_table
 LINE_TABLES = {"observation": "data_lines", "series": "series_lines", "lookup": "code_lines"}
 
 
-def read_lines(spark: SparkSession, root: str, kind: str, *extra: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, kind: str, *extra: str, table: str | None = None) -> DataFrame:
     """Lines of one kind of file (pruned to the line columns plus ``extra``).
 
+    They come from the line table of that kind, or from ``table`` if all kinds are stored together.
     A ``startswith`` filter on the declared logical names reaches the Parquet
     scan as a pushed filter, so other files sharing the table are skipped early.
     """
-    df = read_table(spark, root, LINE_TABLES[kind], "source_file", "line_no", "line", *extra)
+    df = read_table(spark, root, table or LINE_TABLES[kind], "source_file", "line_no", "line", *extra)
     names = [lay.logical_name + "_" for lay in layouts_of(kind)]
     cond = None
     for name in names:
@@ -44,6 +45,16 @@ def read_lines(spark: SparkSession, root: str, kind: str, *extra: str) -> DataFr
     return df.filter(cond)
 
 
+# Names of all observation files, those without a dataset included.
+OBSERVATION_FILES = "pr.data."
+
+
+def read_observation_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every observation file, declared or not."""
+    return (read_table(spark, root, LINE_TABLES["observation"], "source_file", "line_no", "line")
+            .filter(F.col("source_file").startswith(OBSERVATION_FILES)))
+
+
 def read_all_lines(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     """Lines of the three line tables together."""
     out = None
@@ -132,9 +143,14 @@ def file_table(lines: DataFrame, kind: str | None = None) -> DataFrame:
     return table.withColumn("header_ok", F.col("actual") == F.col("declared"))
 
 
-def file_headers(lines: DataFrame, kind: str | None = None) -> DataFrame:
-    """Alias of :func:`file_table` (one row per file with its header check)."""
-    return file_table(lines, kind)
+def named_files(lines: DataFrame, kind: str) -> DataFrame:
+    """One row per file from its name alone, for lines whose header may come later.
+
+    Same columns as :func:`file_table`, with ``header_ok`` null.
+    """
+    files = with_layout(lines.select("source_file").distinct(), kind)
+    return files.select("source_file", "dataset", "n_declared", file_version(F.col("source_file")).alias("version"),
+                        F.lit(None).cast("boolean").alias("header_ok"))
 
 
 def accepted_files(lines: DataFrame, kind: str | None = None) -> DataFrame:

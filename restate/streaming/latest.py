@@ -17,7 +17,8 @@ from restate.plans.silver import OBSERVATION_COLUMNS, OBSERVATION_KEY
 from restate.operators.latest import latest_per_key
 from restate.sources.lines import accepted_lines, observation_values
 from restate.streaming.bronze import LINE_SCHEMA
-from restate.tables import current_generation, path_exists, publish, read_published
+from restate.files import path_exists, qualified
+from restate.tables import current_generation, publish, read_published
 
 STATE_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
@@ -45,7 +46,7 @@ def merge_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def stored_state(spark: SparkSession, table: str) -> DataFrame:
-    if current_generation(table) is None:
+    if current_generation(qualified(spark, table)) is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     return read_published(spark, table)
 
@@ -65,10 +66,12 @@ def merge_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None):
     """Start an ``availableNow`` stream of landed line parts that merges each batch.
 
-    A file's header is checked within its batch, so every part must carry all
-    lines of the files it holds.  Progress lives in the checkpoint; the merge
-    is idempotent, so a batch replayed after a failure publishes the same table.
+    The lines of a file may come in several batches: headers are kept beside
+    the table, and lines wait there until their file's header has come.
+    Progress lives in the checkpoint; the merge is idempotent, so a batch
+    replayed after a failure publishes the same table.
     """
+    beside = f"{qualified(spark, table).rstrip('/')}"
     reader = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFileAge", "36500d").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -77,7 +80,15 @@ def merge_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_lines(spark, table, batch)
+            files = batch.select("source_file").distinct()
+            heads = batch.filter("line_no = 1")
+            heads.write.mode("overwrite").parquet(f"{beside}/_headers/batch_id={batch_id}")
+            known = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_headers").select(*LINE_SCHEMA.names)
+            (batch.join(known.select("source_file").distinct(), "source_file", "left_anti").select(*LINE_SCHEMA.names)
+             .write.mode("overwrite").parquet(f"{beside}/_waiting/batch_id={batch_id}"))
+            waiting = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_waiting").select(*LINE_SCHEMA.names)
+            merge_lines(spark, table, batch.select(*LINE_SCHEMA.names).unionByName(known.join(files, "source_file", "left_semi"))
+                        .unionByName(waiting.join(heads, "source_file", "left_semi")))
         finally:
             batch.unpersist()
 
@@ -92,7 +103,8 @@ def merge_new_files(spark: SparkSession, table: str, lines: DataFrame) -> str |
     generation is published; a crash in between only means the same files
     are merged again, which changes nothing).
     """
-    merged_log = f"{table.rstrip('/')}/_merged"
+    table = qualified(spark, table).rstrip("/")
+    merged_log = f"{table}/_merged"
     if path_exists(merged_log):
         done = spark.read.parquet(merged_log).select("source_file")
         lines = lines.join(done, "source_file", "left_anti")

@@ -139,6 +139,7 @@ def test_refresh_keeps_going_then_fails_on_population_gate(spark, data_dir):
 
 
 def test_snapshot_landing_and_raw_load_are_incremental(spark, root):
+    from restate.files import read_bytes
     from restate.plans.loads import RejectedFetches, land_snapshots, load_population_documents
     from restate.session import run_dir
 
@@ -147,8 +148,7 @@ def test_snapshot_landing_and_raw_load_are_incremental(spark, root):
                  land_snapshots(spark, root, landing, fail_on_rejected=False).collect()}
     assert [decisions[i]["landed"] for i in (1, 2, 3)] == [True, True, False]
     path = f"{landing}/{decisions[1]['file_path']}"
-    with open(path, encoding="utf-8") as f:
-        assert f.read() == pd.read_parquet(f"{root}/api_payloads.parquet").body[0]
+    assert read_bytes(path).decode() == pd.read_parquet(f"{root}/api_payloads.parquet").body[0]
     first = load_population_documents(spark, landing, target)
     assert first.count() == 2
     assert load_population_documents(spark, landing, target).count() == 0

@@ -257,10 +257,8 @@ def test_upsert_is_idempotent_and_order_free(spark):
 
 
 def _write(path, text):
-    import os
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(text)
+    from restate.files import write_file
+    assert write_file(path, [text.encode()])
 
 
 def test_delimited_stream_loads_new_files_once_and_fails_on_rules(spark):
