@@ -20,6 +20,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 # Elements whose content is no text for readers, elements that hold others, and those that end a block.
 UNREAD = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button"}
+# Elements whose content is no markup: only their own closing tag ends them.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "iframe")}
 HOLDERS = {"body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl",
            "menu", "table", "figure", "details", "dialog", "fieldset"}
 BLOCKS = HOLDERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "address", "hr",
@@ -54,7 +56,7 @@ def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
         parts.clear()
         linked = 0
 
-    for token in TOKEN.finditer(page):
+    while token := TOKEN.search(page, at):
         if not unread and token.start() > at:
             parts.append(page[at:token.start()])
             linked += (token.start() - at) * in_link
@@ -62,7 +64,10 @@ def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
         if token[2] is None:
             continue
         tag, closing = token[2].lower(), bool(token[1])
-        if unread:
+        if tag in RAW_ENDS and not closing and not token[3].endswith("/"):
+            end = RAW_ENDS[tag].search(page, at)
+            at = end.start() if end else len(page)
+        elif unread:
             unread = "" if closing and tag == unread else unread
         elif tag in UNREAD:
             unread = "" if closing or token[3].endswith("/") else tag
