@@ -12,9 +12,12 @@ from restate.llm.mixing import mix_sources
 from restate.llm.near_duplicates import near_duplicates
 from restate.llm.page_text import extract_main_text
 from restate.llm.quality import fit_quality, score_quality
+from restate.llm.ranked_search import rank_documents
 from restate.llm.repeated_passages import remove_repeats
+from restate.llm.sequence_files import read_documents, write_sequences
 from restate.llm.tables import read
 from restate.llm.token_counts import count_tokens
+from restate.session import run_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +76,13 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as training text, once for each of its participants."""
     return rotate_perspectives(read(spark, tables_dir, "conversations"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that are nearest to each benchmark item by shared terms."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), top=10)
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as files of 2,048-token sequences, and what the files hold of each document."""
+    return read_documents(write_sequences(read(spark, tables_dir, "documents"), run_dir(spark, "token-sequences"), length=2048))
