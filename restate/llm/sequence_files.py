@@ -36,9 +36,12 @@ from restate.llm.tables import lean, written
 # Sequences of a record batch: a reader finds any sequence by division.
 BATCH_ROWS = 256
 # Bytes of text that are encoded together.
-WINDOW_BYTES = 4 << 20
+WINDOW_BYTES = 8 << 20
 # Words whose ids a worker keeps, and the longest of them.
-KEPT_WORDS, LONG_WORD = 400_000, 64
+KEPT_WORDS, LONG_WORD = 800_000, 64
+# What each byte is where texts are cut.
+WHITE, SIGN, LETTER = 1, 2, 3
+KINDS = np.array([WHITE if b in (10, 32) else LETTER if chr(b).isalnum() and b < 128 else SIGN if 32 < b < 127 else 0 for b in range(256)], np.uint8)
 # White space after a visible ASCII character.
 CUT = re.compile(rb"(?<=[!-~])[ \n]")
 
@@ -46,8 +49,8 @@ CUT = re.compile(rb"(?<=[!-~])[ \n]")
 class WordEncoder:
     """Encodes texts word by word with a byte-level tokenizer, each different word once.
 
-    Such a tokenizer never joins white space to what comes before it. So texts are cut where white space
-    follows another character, and the ids of the parts in order are those of the whole text.
+    Such a tokenizer never joins white space to what comes before it, nor a comma or full stop to a letter.
+    So texts are cut there, and the ids of the parts in order are those of the whole text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -55,7 +58,7 @@ class WordEncoder:
             made = json.load(source)
         before = made["pre_tokenizer"] or {}
         if (made["normalizer"] or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or not before.get("use_regex", True)
-                or any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in made["added_tokens"])):
+                or any(t["lstrip"] or t["rstrip"] or re.search(r"[\s.,]", t["content"]) for t in made["added_tokens"])):
             raise ValueError(f"{tokenizer_file}: texts can be cut for byte-level vocabularies without normalisation only")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -63,12 +66,14 @@ class WordEncoder:
 
     def encode(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 bytes that hold several texts, and how many lie before each of ``ends``."""
-        white = (text == 32) | (text == 10)
-        visible = (text > 32) & (text < 127)
-        # Two-byte characters from U+00C0 on are never white space.
-        visible[1:] |= (text[1:] >= 128) & (text[:-1] >= 0xC3) & (text[:-1] <= 0xDF)
-        cuts = np.flatnonzero(white[1:] & visible[:-1]) + 1
-        bounds = np.unique(np.concatenate([[0, len(text)], cuts, ends]))
+        kind = KINDS[text]
+        # Two-byte characters from U+00C0 to U+00FF are letters, but for two signs.
+        kind[1:][(text[:-1] == 0xC3) & (text[1:] != 0x97) & (text[1:] != 0xB7)] = LETTER
+        cut = np.zeros(len(text) + 1, bool)
+        cut[1:-1] = (kind[:-1] >= SIGN) & (kind[1:] == WHITE) | (kind[:-1] == LETTER) & (text[1:] == 44) | (kind[:-1] == LETTER) & (text[1:] == 46)
+        cut[0] = cut[-1] = True
+        cut[ends] = True
+        bounds = np.flatnonzero(cut)
         words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)).dictionary_encode()
         different = words.dictionary.to_pylist()
         if len(self.known) > KEPT_WORDS:

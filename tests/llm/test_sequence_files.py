@@ -17,7 +17,8 @@ def tokenizer():
 
 
 AWKWARD = ["a  b\n\n c\t\td", " x", "x ", "it's  they'll go 　 no", "é è\u0085 é", "<|endoftext|> a<|endoftext|>", "\n", "été la  ",
-           "1 2  3", "a" * 90 + " " + "b" * 90, "\x00 \x7f !", "🙂 🙂🙂 ", "…  — x"]
+           "1 2  3", "a" * 90 + " " + "b" * 90, "\x00 \x7f !", "🙂 🙂🙂 ", "…  — x",
+           "a.b,c..d é.×.÷,ß,1.5 x,. 's.it's,"]
 
 
 def test_words_give_the_ids_of_whole_texts(tokenizer, odd_rows):
