@@ -119,7 +119,11 @@ def explode_records(spark: SparkSession, root: str) -> DataFrame:
 
 def population_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned population before the gate: newest snapshot per (nation_id, year)."""
-    rec = records(accepted_documents(spark, root))
+    return latest_population(records(accepted_documents(spark, root)))
+
+
+def latest_population(rec: DataFrame) -> DataFrame:
+    """The record of each (nation_id, year) in the newest snapshot that has it."""
     return latest_per_key(rec, ["nation_id", "year"], ["version", "population"],
                           ["nation", "population"]).select(
         "nation", "nation_id", "population", "year")

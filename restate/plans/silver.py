@@ -135,8 +135,12 @@ def silver_lookups(spark: SparkSession, root: str) -> DataFrame:
     The result is bounded by the code formats (at most 10,153 rows over all
     seven lookups), which is why label joins may broadcast it.
     """
-    rows = require_not_null(lookup_fields(read_lines(spark, root, "lookup")), ["lookup", "code"],
-                            "silver lookups")
+    return latest_lookups(lookup_fields(read_lines(spark, root, "lookup")))
+
+
+def latest_lookups(rows: DataFrame) -> DataFrame:
+    """Typed lookup rows, the newest version of each code (a null code fails the job)."""
+    rows = require_not_null(rows, ["lookup", "code"], "silver lookups")
     latest = latest_per_key(rows, ["lookup", "code"], ["version", *LOOKUP_TEXT], LOOKUP_TEXT)
     return latest.select(
         "lookup", "code", "text", "detail",

@@ -171,8 +171,12 @@ def parse_fields(lines: DataFrame, kind: str, files: DataFrame | None = None) ->
     """
     files = (files if files is not None else file_table(lines, kind)).select(*FILE_COLUMNS)
     body = body_lines(lines).select("source_file", "line_no", "line")
-    df = join_small(body, files, "source_file").withColumn("fields", split_fields(F.col("line")))
-    df = df.withColumn("n_fields", F.size("fields"))
+    return with_row_rules(join_small(body, files, "source_file"), kind)
+
+
+def with_row_rules(lines: DataFrame, kind: str) -> DataFrame:
+    """``fields``, ``n_fields``, the outcome of each row rule and ``row_ok`` for lines with ``dataset`` and ``n_declared``."""
+    df = lines.withColumn("fields", split_fields(F.col("line"))).withColumn("n_fields", F.size("fields"))
     rules = row_rules(kind)
     df = df.withColumns({f"rule_{name}": broken(pred) for name, pred in rules.items()})
     ok = None
