@@ -17,7 +17,7 @@ from restate.operators.latest import latest_per_key
 from restate.plans import silver
 from restate.sources.landing import DuplicateUpdateKeys, parse_listing, replay_runs, upsert
 from restate.sources.lines import accepted_lines, observation_values
-from restate.streaming.bronze import load_new_files, read_bronze
+from restate.streaming.raw_tables import load_raw, read_raw
 from restate.streaming.latest import merge_new_files, published_observations
 from restate.tables import current_generation, publish, read_published
 
@@ -92,7 +92,7 @@ def test_bad_lines_and_headers_are_left_out(spark):
                       obs_line("PRS30006032", 1999, "Q01", "9")]}
     assert set(cleaned(spark, f)) == {("PRS30006032", 2013, "Q01")}
     with pytest.raises(ContractViolation) as err:
-        load_new_files(lines_df(spark, f), "observation", _tmp(spark, "bad"))
+        load_raw(spark, _tmp(spark, "bad"), {"observation": lines_df(spark, f)})
     counts = err.value.counts
     assert counts == {"header_matches": 1, "no_rescued_data": 2, "series_id_format": 1,
                       "year_format": 1, "period_format": 1, "value_numeric": 3}
@@ -105,12 +105,12 @@ def _tmp(spark, name):
 
 def test_raw_load_is_incremental(spark):
     target = _tmp(spark, "raw")
-    first = load_new_files(lines_df(spark, {V1: GOLDEN[V1]}, copies=2), "observation", target)
-    assert first.count() == 6
+    load_raw(spark, target, {"observation": lines_df(spark, {V1: GOLDEN[V1]}, copies=2)})
+    assert read_raw(spark, target, "observation").count() == 6
     both = lines_df(spark, GOLDEN)
-    assert load_new_files(both, "observation", target).count() == 6
-    assert load_new_files(both, "observation", target).count() == 0
-    assert read_bronze(spark, target).count() == 12
+    assert [r.rows for r in load_raw(spark, target, {"observation": both}).collect()] == [6]
+    assert load_raw(spark, target, {"observation": both}).count() == 0
+    assert read_raw(spark, target, "observation").count() == 12
 
 
 def test_unversioned_file_name_fails(spark):
