@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,9 +42,14 @@ PAGE_HEADERS = {"header", "masthead", "topbar"}
 
 def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
     """The page's text blocks in order: the path of elements around each, its text, how many of its
-    characters are link text, and whether its path marks it as surroundings of an article."""
-    found: list[tuple[str, str, int, bool]] = []
-    stack: list[tuple[str, str, bool]] = []
+    characters are link text, and whether its path marks it as surroundings of an article.
+
+    A marked element with the headline or ``main`` inside and most of the page's unlinked text is no
+    surroundings but holds the article, such as a form around a whole page.
+    """
+    found: list[tuple[str, tuple[int, ...], str, int]] = []
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # the last are the marked elements around
+    with_headline: set[int] = set()
     parts: list[str] = []
     linked = at = 0
     in_link, unread = False, ""
@@ -51,8 +58,7 @@ def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path, around = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-            found.append((path, text, linked, around))
+            found.append((*(stack[-1][1:] if stack else ("", ())), text, linked))
         parts.clear()
         linked = 0
 
@@ -64,6 +70,10 @@ def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
         if token[2] is None:
             continue
         tag, closing = token[2].lower(), bool(token[1])
+        if unread == "head" and tag in BLOCKS and not closing:
+            unread = ""  # its closing tag may be left out
+        if tag in ("h1", "main") and stack:
+            with_headline.update(stack[-1][2])
         if tag in RAW_ENDS and not closing and not token[3].endswith("/"):
             end = RAW_ENDS[tag].search(page, at)
             at = end.start() if end else len(page)
@@ -83,19 +93,25 @@ def blocks_of_page(page: str) -> list[tuple[str, str, int, bool]]:
                     del stack[depth:]
             elif tag in HOLDERS:
                 words = re.findall("[a-z]+", " ".join("".join(m) for m in NAMES.findall(token[3])).lower())
-                path, around = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+                path, marked = stack[-1][1:] if stack else ("", ())
                 on_top = not {"article", "main"} & {s[0] for s in stack}
-                around = around or tag in SURROUNDING or tag not in ("body", "main") and bool(
-                    SURROUNDING_WORDS & set(words) or on_top and PAGE_HEADERS & {tag, *words})
-                stack.append((tag, f"{path}/{'.'.join([tag, *words])}", around))
+                if tag in SURROUNDING or tag not in ("body", "main") and (
+                        SURROUNDING_WORDS & set(words) or on_top and PAGE_HEADERS & {tag, *words}):
+                    marked = (*marked, token.start())
+                stack.append((tag, f"{path}/{'.'.join([tag, *words])}", marked))
     if not unread:
         parts.append(page[at:])
     end_block()
-    return found
+    held: Counter[int] = Counter()
+    for _, marked, text, linked in found:
+        held.update(dict.fromkeys(marked, max(0, len(text) - linked)))
+    total = sum(max(0, len(text) - linked) for _, _, text, linked in found)
+    wrappers = {mark for mark in with_headline if 2 * held[mark] > total}
+    return [(path, text, linked, not wrappers.issuperset(marked)) for path, marked, text, linked in found]
 
 
 def page_slots(pages: DataFrame) -> DataFrame:
-    """For each page and element path with text: how many blocks, a sample, and the sizes of text and links.
+    """For each page and element path with text: how many blocks, a checksum, and the sizes of text and links.
 
     Text counts for the element directly around it.
     """
@@ -105,39 +121,41 @@ def page_slots(pages: DataFrame) -> DataFrame:
             for page, host, source in zip(*(c.to_pylist() for c in batch.columns)):
                 slots: dict[str, list] = {}
                 for path, text, linked, around in blocks_of_page(source):
-                    slot = slots.setdefault(path, [0, "", 0, 0, around])
+                    slot = slots.setdefault(path, [0, 0, 0, 0, True])
                     slot[0] += 1
-                    slot[1] += text[:64]
+                    slot[1] = zlib.crc32(text.encode("utf-8", "replace"), slot[1])
                     slot[2] += len(text)
                     slot[3] += min(linked, len(text))
+                    slot[4] &= around
                 rows += [(host, page, path, *slot) for path, slot in slots.items()]
             columns = list(zip(*rows)) or [[]] * 8
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (
-                pa.string(), batch.schema.field(0).type, pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.bool_()))],
-                ["host", "page", "path", "times", "sample", "chars", "linked", "around"])
+                pa.string(), batch.schema.field(0).type, pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
+                ["host", "page", "path", "times", "content", "chars", "linked", "around"])
 
     kind = pages.schema["page"].dataType.simpleString()
-    return pages.mapInArrow(run, f"host string, page {kind}, path string, times int, sample string, "
+    return pages.mapInArrow(run, f"host string, page {kind}, path string, times int, content long, "
                                  "chars long, linked long, around boolean")
 
 
-def host_templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
+def host_templates(pages: DataFrame, least_share: float = 0.5, least_pages: int = 3) -> DataFrame:
     """``host, main``: the path of the element that holds the main text of a host's pages.
 
     Element paths that occur equally often on every page of a host form a class: they have the same
     occurrence vector. Classes seen on ``least_share`` of the host's pages make the template, and
     nest by their paths. Of its slots, those with the same text on every page are part of the
-    template too; those around articles, and lists of links, are left out. The main text is under the
-    path that holds most of what remains.
+    template too if there are ``least_pages``; those around articles, and lists of links, are left out.
+    The main text is what lies in the slot that holds most of what remains, or in the outermost
+    remaining slot around it: a headline may lie beside the text's own element.
 
     A vector is known by a sum of hashes of page and count, so a host of any size is summed up before
     the shuffle.
     """
-    slots = page_slots(pages).withColumn("sample", F.xxhash64("sample"))
+    slots = page_slots(pages)
     vectors = slots.groupBy("host", "path").agg(
         F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 40))).cast("string").alias("vector"),
         F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"),
-        F.bool_or("around").alias("around"), (F.min("sample") == F.max("sample")).alias("same"))
+        F.bool_or("around").alias("around"), (F.min("content") == F.max("content")).alias("same"))
     host = Window.partitionBy("host")
     classes = vectors.groupBy("host", "vector").agg(
         F.max("pages").alias("pages"), F.sum("chars").alias("class_chars"),
@@ -147,12 +165,15 @@ def host_templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
                 .select("host", "pages", F.explode("members").alias("slot")).select("host", "pages", "slot.*"))
     main = (template.where(~F.col("around") & (2 * F.col("linked") <= F.col("chars")))
             .withColumn("varies", F.max((~F.col("same")).cast("int")).over(host) == 1)
-            .where(~(F.col("same") & F.col("varies") & (F.col("pages") > 2))))
+            .where(~(F.col("same") & F.col("varies") & (F.col("pages") >= least_pages))))
     # Headline and sections of an article lie in slots of their own: go up to what holds them all.
     holder = F.when(F.col("path").rlike("/article"), F.regexp_extract("path", r"^(.*?/article[^/]*)", 1)).when(
         F.col("path").rlike("/main"), F.regexp_extract("path", r"^(.*?/main[^/]*)", 1)).otherwise(
         F.regexp_replace("path", r"(/(section|ul|ol|dl|table|figure)[^/]*)+$", ""))
-    return main.groupBy("host").agg(F.max_by(holder, F.struct("chars", "path")).alias("main"))
+    largest = main.groupBy("host").agg(F.max_by("path", F.struct("chars", "path")).alias("largest"), F.collect_set("path").alias("paths"))
+    # Of the paths that lead to one element, the first in order is the outermost.
+    around = F.filter("paths", lambda path: F.startswith(F.concat("largest", F.lit("/")), F.concat(path, F.lit("/"))))
+    return largest.withColumn("path", F.array_min(around)).select("host", holder.alias("main"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
