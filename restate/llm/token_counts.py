@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -65,36 +66,73 @@ class TokenTransducer(dict):
                              "have spaces at their start alone can be compiled")
         self.begins = {p[:i] for p in self.score for i in range(1, len(p))}
         self.beside: dict[tuple[str, str], bool] = {}
+        self.grown: dict[str, tuple] = {}  # one entry for each piece at most, and for foreign characters
         self.reset()
 
     def reset(self) -> None:
         self.states: dict[tuple, State] = {}
         self.start = State(self, (("", "", 0),))
 
-    def merge(self, text: str) -> list[str]:
-        """Join the best-scored neighbours, the first of equals, until no pair is a piece."""
-        parts = list(text)
+    def borders(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]], bool]:
+        """How a piece's first and last part grow while its best-scored neighbours are joined.
+
+        Each part comes with the lowest score among the joins that lead to the next one. The last
+        value tells whether a single part is left in the end. Of equal scores the first goes first.
+        """
+        known = self.grown.get(piece)
+        if known is not None:
+            return known
+        parts = list(piece)
         score = self.score.get
         joined = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        firsts, lasts = [], []
+        first = last = math.inf
         while joined and (best := max(joined)) > NEVER:
             i = joined.index(best)
+            first, last = min(first, best), min(last, best)
+            if i == 0:
+                firsts.append((parts[0], first))
+                first = math.inf
+            if i == len(joined) - 1:
+                lasts.append((parts[-1], last))
+                last = math.inf
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del joined[i]
             if i:
                 joined[i - 1] = score(parts[i - 1] + parts[i], NEVER)
             if i < len(joined):
                 joined[i] = score(parts[i] + parts[i + 1], NEVER)
-        return parts
+        known = [*firsts, (parts[0], NEVER)], [*lasts, (parts[-1], NEVER)], len(parts) == 1
+        self.grown[piece] = known
+        return known
 
     def can_follow(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` stays a token of its own after ``before`` (empty at the start)."""
+        """Whether ``piece`` stays a token of its own after ``before`` (empty at the start).
+
+        Both grow as they would alone until the parts that meet at the border are the best pair.
+        """
         fits = self.beside.get((before, piece))
         if fits is None:
             if len(self.beside) > KEPT_PAIRS:
                 self.beside.clear()
-            fits = self.beside[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
+            fits = self.beside[before, piece] = self.borders(piece)[2] and (not before or self.apart(before, piece))
         return fits
 
+    def apart(self, before: str, piece: str) -> bool:
+        lasts, firsts = self.borders(before)[1], self.borders(piece)[0]
+        i = j = 0
+        while True:
+            (left, left_next), (right, right_next) = lasts[i], firsts[j]
+            across = self.score.get(left + right, NEVER)
+            if across > left_next and across >= right_next:
+                return False
+            if left_next == right_next == NEVER:
+                return True
+            if left_next >= right_next:
+                i += 1
+            else:
+                j += 1
+
     def step(self, open_: tuple[tuple[str, str, int], ...], char: str) -> tuple[State, int]:
         longer = [(read + char, before, tokens) for read, before, tokens in open_]
         for piece, before, tokens in longer:

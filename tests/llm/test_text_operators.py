@@ -46,6 +46,27 @@ def test_token_counts_equal_the_library(odd_documents, odd_rows, no_documents):
     assert transducer(file).count(texts).tolist() == [len(x) for x in library.encode(texts)]
 
 
+def merged(text, score):
+    """Plain byte-pair merging: the best pair of neighbours first, the first of equals."""
+    parts = list(text)
+    while pairs := [(-score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in score]:
+        i = min(pairs)[1]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return parts
+
+
+def test_tokens_stay_apart_as_in_plain_merging():
+    machine = transducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    made = random.Random(5)
+    pieces = sorted(machine.score)
+    parts = [p for p in pieces if len(p) < 4]
+    pairs = [(made.choice(pieces), made.choice(pieces)) for _ in range(20_000)]
+    pairs += [(p[:i], p[i:]) for p in pieces for i in (1, len(p) // 2) if p[:i] in machine.score and p[i:] in machine.score]
+    pairs += [(made.choice(parts), made.choice(parts)) for _ in range(20_000)] + [("", p) for p in pieces] + [("☃", "the")]
+    wrong = [(a, b) for a, b in pairs if machine.can_follow(a, b) != (merged(a + b, machine.score) == [p for p in (a, b) if p])]
+    assert wrong == [] and not all(machine.can_follow(a, b) for a, b in pairs)
+
+
 # A made-up page with everything around an article that a site may have.
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style><script>var a = "</p>";</script></head>
 <body class="with-sidebar"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></ul></nav>
