@@ -2,7 +2,7 @@
 
 import pytest
 
-from restate.plans import reports, silver
+from restate.plans import bulletin, reports, silver
 from tests.compare import assert_same
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
      reports.CURRENT_VS_ALL_DATA_MISMATCH_SQL),
     ("catalog_coverage", reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
     ("series_code_mismatch", reports.series_code_mismatch, reports.SERIES_CODE_MISMATCH_SQL),
+    ("release_bulletin", bulletin.release_bulletin, bulletin.RELEASE_BULLETIN_SQL),
     ("orphan_codes_report", reports.orphan_codes_report, reports.ORPHAN_CODES_REPORT_SQL),
 ]
 
