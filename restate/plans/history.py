@@ -153,13 +153,15 @@ def repeated_keys_within_version(spark: SparkSession, root: str) -> DataFrame:
     """Per observation file, keys on more than one line and how many disagree in value."""
     typed = accepted_observations(spark, root, "all_data",
                                   read_lines(spark, root, "observation"))
-    per_key = typed.groupBy("source_file", *KEY).agg(
-        F.count_distinct("line_no").alias("lines"),
-        F.count_distinct("value").alias("values"))
+    # Brought together by key once; stored copies of a line and then the lines of a key are combined there.
+    lines = (typed.select("source_file", *KEY, "line_no", "value").repartition("source_file", *KEY)
+             .groupBy("source_file", *KEY, "line_no").agg(F.min("value").alias("least"), F.max("value").alias("greatest")))
+    per_key = lines.groupBy("source_file", *KEY).agg(
+        F.count("*").alias("lines"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
     rep = per_key.filter(F.col("lines") > 1)
     return rep.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_keys"),
-        F.count(F.when(F.col("values") > 1, 1)).alias("conflicting_keys"),
+        F.count(F.when(F.col("least") != F.col("greatest"), 1)).alias("conflicting_keys"),
         F.sum(F.col("lines") - 1).cast("bigint").alias("extra_lines"))
 
 
