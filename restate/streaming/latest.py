@@ -1,7 +1,7 @@
 """Keeping the cleaned observations current as new file versions arrive.
 
 The stored table keeps, per key, the winning row *with its version*.  Merging
-a batch is ``latest_per_key(stored ∪ batch winners)``: the same max-by-version
+a batch is ``latest_per_key(stored ∪ batch rows)``: the same max-by-version
 rule as a full rebuild, so a late, older version never replaces a newer one,
 and merging a batch twice changes nothing (replays are harmless).  Each merge
 writes a complete new generation and then switches to it, so readers always
@@ -30,15 +30,11 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def batch_winners(lines: DataFrame) -> DataFrame:
-    """Per key, the best row among a batch of observation lines (with its version)."""
-    typed = observation_values(accepted_lines(lines, "observation"))
-    return latest_per_key(typed, OBSERVATION_KEY, ["version", "value", "footnote_codes"],
-                          ["value", "footnote_codes", "version"])
-
-
 def merge_winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine stored and incoming winners: newer version, then greater value, then footnotes."""
+    """The best of the stored and incoming rows of each key: newer version, then greater value, then footnotes.
+
+    ``incoming`` may have a key many times, so that one grouping serves both.
+    """
     both = stored.select(*STATE_SCHEMA.fieldNames()).unionByName(
         incoming.select(*STATE_SCHEMA.fieldNames()))
     return latest_per_key(both, OBSERVATION_KEY, ["version", "value", "footnote_codes"],
@@ -53,8 +49,8 @@ def stored_state(spark: SparkSession, table: str) -> DataFrame:
 
 def merge_lines(spark: SparkSession, table: str, lines: DataFrame) -> str:
     """Merge a batch of landed lines into the stored table and publish the result."""
-    merged = merge_winners(stored_state(spark, table), batch_winners(lines))
-    return publish(merged, table, what="merge")
+    typed = observation_values(accepted_lines(lines, "observation"))
+    return publish(merge_winners(stored_state(spark, table), typed), table, what="merge")
 
 
 def published_observations(spark: SparkSession, table: str) -> DataFrame:
@@ -78,19 +74,15 @@ def merge_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            files = batch.select("source_file").distinct()
-            heads = batch.filter("line_no = 1")
-            heads.write.mode("overwrite").parquet(f"{beside}/_headers/batch_id={batch_id}")
-            known = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_headers").select(*LINE_SCHEMA.names)
-            (batch.join(known.select("source_file").distinct(), "source_file", "left_anti").select(*LINE_SCHEMA.names)
-             .write.mode("overwrite").parquet(f"{beside}/_waiting/batch_id={batch_id}"))
-            waiting = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_waiting").select(*LINE_SCHEMA.names)
-            merge_lines(spark, table, batch.select(*LINE_SCHEMA.names).unionByName(known.join(files, "source_file", "left_semi"))
-                        .unionByName(waiting.join(heads, "source_file", "left_semi")))
-        finally:
-            batch.unpersist()
+        files = batch.select("source_file").distinct()
+        heads = batch.filter("line_no = 1")
+        heads.write.mode("overwrite").parquet(f"{beside}/_headers/batch_id={batch_id}")
+        known = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_headers").select(*LINE_SCHEMA.names)
+        (batch.join(known.select("source_file").distinct(), "source_file", "left_anti").select(*LINE_SCHEMA.names)
+         .write.mode("overwrite").parquet(f"{beside}/_waiting/batch_id={batch_id}"))
+        waiting = spark.read.schema(LINE_SCHEMA).parquet(f"{beside}/_waiting").select(*LINE_SCHEMA.names)
+        merge_lines(spark, table, batch.select(*LINE_SCHEMA.names).unionByName(known.join(files, "source_file", "left_semi"))
+                    .unionByName(waiting.join(heads, "source_file", "left_semi")))
 
     return (reader.parquet(source).writeStream.foreachBatch(merge_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
